@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.plans import datasets, reports
+from ordersight import schemas
+from ordersight.operators import quality
+from ordersight.plans import datasets, lines, payments, reports, snapshot
+from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
 from ordersight.sources.exports import OrderExports
 
 
@@ -89,3 +92,179 @@ def monthly_order_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_summary_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_summary_json(sales_summary(spark, source_dir))
+
+
+# ---- snapshot analyses -------------------------------------------------------------------
+
+def typed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.typed_orders(OrderExports(spark, source_dir).orders())
+
+
+def order_delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.order_delivery_times(OrderExports(spark, source_dir).orders())
+
+
+def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.late_orders(x.orders(), x.customers())
+
+
+def pending_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.pending_orders(x.orders(), x.customers())
+
+
+def monthly_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.monthly_delivery_performance(datasets.order_facts_exact(x.orders(), x.customers(), x.payments()))
+
+
+def estimate_accuracy_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.estimate_accuracy_by_region(x.orders(), x.customers())
+
+
+def delivery_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.delivery_stage_times(OrderExports(spark, source_dir).orders())
+
+
+def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.cancellation_rate_by_month(OrderExports(spark, source_dir).orders())
+
+
+def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.weekday_hour_orders(OrderExports(spark, source_dir).orders())
+
+
+def new_vs_returning_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.new_vs_returning_by_month(datasets.order_facts_exact(x.orders(), x.customers(), x.payments()))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.cohort_retention(datasets.order_facts_exact(x.orders(), x.customers(), x.payments()))
+
+
+def region_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.region_code_variants(OrderExports(spark, source_dir).customers())
+
+
+def monthly_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.monthly_sales_by_region(datasets.order_facts_exact(x.orders(), x.customers(), x.payments()))
+
+
+def region_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.region_overview(_summary_exact(spark, source_dir), delivery_performance(spark, source_dir))
+
+
+def repeat_buyer_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.repeat_buyer_share_by_region(sales_summary(spark, source_dir))
+
+
+def orders_per_person_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snapshot.orders_per_person_histogram(_summary_exact(spark, source_dir))
+
+
+def order_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.order_value_bands(x.orders(), x.payments())
+
+
+def sample_orders_by_region(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.sample_orders_by_region(x.orders(), x.customers(), fraction, seed)
+
+
+def order_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return datasets.payment_totals(OrderExports(spark, source_dir).payments())
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.payment_type_mix(OrderExports(spark, source_dir).payments())
+
+
+# ---- order lines ------------------------------------------------------------------------
+
+def distinct_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lines.distinct_order_lines(OrderExports(spark, source_dir).lines(True))
+
+
+def seller_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.seller_revenue(x.lines(True), x.orders())
+
+
+def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.top_products(x.lines(True), x.orders())
+
+
+def seller_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.seller_late_rate(x.lines(True), x.orders())
+
+
+def freight_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.freight_share_by_region(x.lines(True), x.orders(), x.customers())
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.payment_reconciliation(x.orders(), x.lines(True), x.payments())
+
+
+def order_fanout_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.order_fanout_profile(x.orders(), x.lines(), x.payments())
+
+
+# ---- data quality -----------------------------------------------------------------------
+
+TABLE_KEYS = {
+    "shop_orders": ("orders", ["order_id"]),
+    "shop_customers": ("customers", ["customer_id"]),
+    "order_lines": ("lines", ["order_id", "order_item_id"]),
+    "order_payments": ("payments", ["order_id", "payment_sequential"]),
+    "order_updates": ("updates", ["update_id"]),
+}
+TIME_TEXT_COLUMNS = {
+    "shop_orders": ORDER_TIME_COLUMNS,
+    "order_lines": LINE_TIME_COLUMNS,
+    "order_updates": UPDATE_TIME_COLUMNS,
+}
+
+
+def _tables(x: OrderExports) -> dict:
+    return {name: (x.read(export), key) for name, (export, key) in TABLE_KEYS.items()}
+
+
+def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_rows_report(_tables(OrderExports(spark, source_dir)))
+
+
+def input_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.input_quality_report(_tables(OrderExports(spark, source_dir)), TIME_TEXT_COLUMNS)
+
+
+def orphan_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    orders, customers = x.orders(), x.customers()
+    checks = [
+        quality.orphan_check(orders, "customer_id", customers, "customer_id", "orders_without_customer"),
+        quality.orphan_check(customers, "customer_id", orders, "customer_id", "customers_without_order"),
+        quality.orphan_check(x.lines(), "order_id", orders, "order_id", "lines_without_order"),
+        quality.orphan_check(x.payments(), "order_id", orders, "order_id", "payments_without_order"),
+        quality.orphan_check(x.updates(), "order_id", orders, "order_id", "updates_without_order"),
+        quality.orphan_check(orders, "order_id", x.lines(), "order_id", "orders_without_lines"),
+    ]
+    return quality._union_all(checks)
+
+
+def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    summary = sales_summary(spark, source_dir)
+    performance = delivery_performance(spark, source_dir)
+    return quality.contract_violations(summary, "sales_summary", schemas.SALES_SUMMARY_CONTRACT).unionByName(
+        quality.contract_violations(performance, "delivery_performance", schemas.DELIVERY_PERFORMANCE_CONTRACT))
