@@ -60,3 +60,16 @@ def month_start(ts) -> Column:
 def weekday_monday_first(ts) -> Column:
     """1 = Monday .. 7 = Sunday, from the zone-less wall clock."""
     return (F.weekday(F.to_date(_col(ts))) + F.lit(1)).cast("int")
+
+
+def utc_wall_clock(ts) -> Column:
+    """A zoned timestamp as the zone-less UTC wall-clock time, whatever the session zone."""
+    micros = F.unix_micros(_col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    secs = (micros.cast("decimal(24,6)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar day of a zoned timestamp, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -125,6 +125,21 @@ def order_facts_exact(orders: DataFrame, customers: DataFrame, payments: DataFra
     })
 
 
+def delivery_facts(current: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivery flags per row of parsed orders joined to every customer row of their
+    customer_id (repeats kept), for the delivery aggregates. Orders are taken as given."""
+    cust = customers.select("customer_id", "customer_unique_id", "customer_state")
+    facts = left_join_nonnull(current, cust, "customer_id")
+    delivered = F.col("order_delivered_customer_date")
+    estimated = F.col("order_estimated_delivery_date")
+    return facts.withColumns({
+        "delivery_days": TM.whole_days("order_purchase_timestamp", delivered),
+        "is_delivered": M.flag_delivered(delivered),
+        "is_late": M.flag_late(delivered, estimated),
+        "is_pending": M.flag_pending(delivered, F.col("order_status")),
+    })
+
+
 def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order row x matching customer row (repeats kept; at least one per order).
 

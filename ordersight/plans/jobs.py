@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight import schemas
 from ordersight.operators import quality
-from ordersight.plans import datasets, lines, payments, reports, snapshot
+from ordersight.plans import datasets, feed, lines, payments, reports, snapshot
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
 from ordersight.sources.exports import OrderExports
 
@@ -268,3 +268,45 @@ def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     performance = delivery_performance(spark, source_dir)
     return quality.contract_violations(summary, "sales_summary", schemas.SALES_SUMMARY_CONTRACT).unionByName(
         quality.contract_violations(performance, "delivery_performance", schemas.DELIVERY_PERFORMANCE_CONTRACT))
+
+
+# ---- status-change feed (batch) ---------------------------------------------------------
+
+def current_order_state_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return feed.current_order_state(x.orders(), x.updates())
+
+
+def current_delivery_performance_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return feed.current_delivery_performance(feed.current_order_state(x.orders(), x.updates()), x.customers())
+
+
+def dedup_order_updates_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.dedup_order_updates(OrderExports(spark, source_dir).updates())
+
+
+def order_status_transitions_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.order_status_transitions(OrderExports(spark, source_dir).updates())
+
+
+def late_update_report_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.late_update_report(OrderExports(spark, source_dir).updates())
+
+
+def hourly_status_counts_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.hourly_status_counts(OrderExports(spark, source_dir).updates())
+
+
+def order_status_milestones_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.order_status_milestones(OrderExports(spark, source_dir).updates())
+
+
+def order_state_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return feed.order_state_changes(x.orders(), feed.current_order_state(x.orders(), x.updates()))
+
+
+def stale_shipments(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return feed.stale_shipments(x.orders(), x.updates(), days)
