@@ -13,7 +13,9 @@ from ordersight import schemas
 from ordersight.operators import quality
 from ordersight.plans import datasets, feed, lines, payments, reports, snapshot
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
+from ordersight.session import new_run_dir
 from ordersight.sources.exports import OrderExports
+from ordersight.streaming import feed_jobs
 
 
 def _facts(x: OrderExports) -> DataFrame:
@@ -310,3 +312,60 @@ def order_state_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def stale_shipments(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
     x = OrderExports(spark, source_dir)
     return feed.stale_shipments(x.orders(), x.updates(), days)
+
+
+# ---- status-change feed (streaming) -----------------------------------------------------
+# Each runs its streaming job over the feed until the available events are consumed, in a
+# fresh folder under the session's checkpoint directory, and returns the resulting table.
+
+def _feed_path(x: OrderExports) -> str:
+    return x.path("updates")
+
+
+def dedup_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "dedup_order_updates")
+    feed_jobs.dedup_order_updates(spark, _feed_path(x), work)
+    return feed_jobs.read_deduplicated_updates(spark, work)
+
+
+def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "current_order_state")
+    feed_jobs.current_order_state(spark, _feed_path(x), work)
+    return feed_jobs.read_current_order_state(spark, work, x.orders())
+
+
+def current_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "current_delivery_performance")
+    feed_jobs.current_order_state(spark, _feed_path(x), work, orders=x.orders(), customers=x.customers())
+    return feed_jobs.read_current_delivery_performance(spark, work)
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "order_status_transitions")
+    feed_jobs.order_status_transitions(spark, _feed_path(x), work)
+    return feed_jobs.read_order_status_transitions(spark, work)
+
+
+def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "late_update_report")
+    feed_jobs.late_update_report(spark, _feed_path(x), work)
+    return feed_jobs.read_late_update_report(spark, work)
+
+
+def hourly_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "hourly_status_counts")
+    feed_jobs.hourly_status_counts(spark, _feed_path(x), work)
+    return feed_jobs.read_hourly_status_counts(spark, work)
+
+
+def order_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "order_status_milestones")
+    feed_jobs.order_status_milestones(spark, _feed_path(x), work)
+    return feed_jobs.read_order_status_milestones(spark, work)
