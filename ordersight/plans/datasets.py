@@ -155,21 +155,19 @@ def _first_non_null(value: str):
     return F.min(F.when(F.col(value).isNotNull(), F.struct(F.col(STORED_ORDER).alias("at"), F.col(value).alias("v"))))
 
 
-def sales_summary_exact(facts: DataFrame) -> DataFrame:
-    """Per-person summary with the exact decimal total ``sales_exact`` kept.
-
-    Aggregates in two steps: first per (person, order), which spreads a very active person's
-    orders over many tasks, then per person, where partial aggregation leaves one row per task
-    for even the largest account. customer_id and region are each the first non-NULL value in
-    the stored order of the order rows.
-    """
+def person_order_rollup(facts: DataFrame) -> DataFrame:
+    """First aggregation step of the sales summary: one row per (person, order)."""
     known = facts.where(F.col("customer_unique_id").isNotNull())
-    per_order = known.groupBy("customer_unique_id", "order_id").agg(
+    return known.groupBy("customer_unique_id", "order_id").agg(
         F.sum("paid_exact").alias("sales"),
         F.max("order_purchase_timestamp").alias("last_purchase"),
         _first_non_null("customer_id").alias("first_customer"),
         _first_non_null("customer_state").alias("first_region"),
     )
+
+
+def person_rollup(per_order: DataFrame) -> DataFrame:
+    """Second step: one row per person from :func:`person_order_rollup` rows."""
     per_person = per_order.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("sales").alias("sales_exact"),
@@ -190,6 +188,17 @@ def sales_summary_exact(facts: DataFrame) -> DataFrame:
     )
 
 
+def sales_summary_exact(facts: DataFrame) -> DataFrame:
+    """Per-person summary with the exact decimal total ``sales_exact`` kept.
+
+    Aggregates in two steps: first per (person, order), which spreads a very active person's
+    orders over many tasks, then per person, where partial aggregation leaves one row per task
+    for even the largest account. customer_id and region are each the first non-NULL value in
+    the stored order of the order rows.
+    """
+    return person_rollup(person_order_rollup(facts))
+
+
 def sales_summary(facts: DataFrame) -> DataFrame:
     """One row per person: first customer id and region, distinct orders, total paid, average
     order value and latest purchase. ``facts`` comes from :func:`order_facts_exact`."""

@@ -15,7 +15,7 @@ from ordersight.plans import datasets, feed, lines, payments, reports, snapshot
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
 from ordersight.session import new_run_dir
 from ordersight.sources.exports import OrderExports
-from ordersight.streaming import feed_jobs
+from ordersight.streaming import feed_jobs, sales_jobs
 
 
 def _facts(x: OrderExports) -> DataFrame:
@@ -369,3 +369,10 @@ def order_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_run_dir(spark, "order_status_milestones")
     feed_jobs.order_status_milestones(spark, _feed_path(x), work)
     return feed_jobs.read_order_status_milestones(spark, work)
+
+
+def streaming_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "streaming_sales_summary")
+    sales_jobs.streaming_sales_summary(spark, x.path("orders"), work, x.customers(), x.payments())
+    return sales_jobs.read_streaming_sales_summary(spark, work)

@@ -80,3 +80,21 @@ def test_aggregate_restart(spark, sf_dir, staged, job, reader, batch):
     work = _run_in_two_stops(spark, staged, job)
     want = batch(OrderExports(spark, sf_dir).updates())
     assert_same_rows(reader(spark, work).select(*want.columns), *_cols(want))
+
+
+def test_streaming_sales_summary_restart(spark, sf_dir):
+    from ordersight.plans import datasets
+    from ordersight.streaming import sales_jobs
+
+    root = tempfile.mkdtemp(prefix="orders-")
+    staging = os.path.join(root, "all")
+    os.makedirs(staging)
+    files = _split_feed(os.path.join(sf_dir, "shop_orders.parquet"), staging, 5)
+    x = OrderExports(spark, sf_dir)
+
+    def job(s, path, work, **kw):
+        return sales_jobs.streaming_sales_summary(s, path, work, x.customers(), x.payments(), **kw)
+
+    work = _run_in_two_stops(spark, (root, files), job)
+    want = datasets.sales_summary(datasets.order_facts_exact(x.orders(stored_order=True), x.customers(), x.payments()))
+    assert_same_rows(sales_jobs.read_streaming_sales_summary(spark, work), *_cols(want))
