@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight import schemas
 from ordersight.operators import quality
-from ordersight.plans import datasets, feed, lines, payments, reports, snapshot
+from ordersight.plans import datasets, estimates, feed, lines, payments, refresh, reports, snapshot
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
 from ordersight.session import new_run_dir
 from ordersight.sources.exports import OrderExports
@@ -376,3 +376,44 @@ def streaming_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_run_dir(spark, "streaming_sales_summary")
     sales_jobs.streaming_sales_summary(spark, x.path("orders"), work, x.customers(), x.payments())
     return sales_jobs.read_streaming_sales_summary(spark, work)
+
+
+# ---- estimates ----------------------------------------------------------------------------
+
+def approx_distinct_buyers_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_by_region(OrderExports(spark, source_dir).customers())
+
+
+def approx_monthly_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return estimates.approx_monthly_distinct_buyers(datasets.order_facts_exact(x.orders(), x.customers(), x.payments()))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return estimates.approx_delivery_days_quantiles(x.orders(), x.customers())
+
+
+def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_top_sellers(OrderExports(spark, source_dir).lines())
+
+
+# ---- refresh job and sinks ----------------------------------------------------------------
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the refresh into a fresh folder under the checkpoint directory; rows per table."""
+    return refresh.full_refresh(spark, source_dir, new_run_dir(spark, "full_refresh"))
+
+
+def warehouse_jdbc_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the three tables into an in-process Derby database (the JDBC driver bundled with
+    Spark) and return rows written per table, as read back from the database."""
+    name = new_run_dir(spark, "warehouse_jdbc_load").rsplit("/", 1)[-1]
+    url = f"jdbc:derby:memory:ordersight_{name};create=true"
+    refresh.warehouse_jdbc_load(spark, source_dir, url)
+    counts = [
+        spark.read.option("pushDownPredicate", "false").jdbc(url, f"(SELECT COUNT(*) AS N FROM {t}) q")
+        .selectExpr(f"'{t}' AS table_name", "CAST(N AS BIGINT) AS row_count")
+        for t in refresh.TABLES
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
