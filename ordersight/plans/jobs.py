@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight import schemas
 from ordersight.operators import quality
-from ordersight.plans import datasets, estimates, feed, lines, payments, refresh, reports, snapshot
+from ordersight.plans import datasets, estimates, feed, lines, models, payments, refresh, reports, snapshot
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
 from ordersight.session import new_run_dir
 from ordersight.sources.exports import OrderExports
@@ -417,3 +417,32 @@ def warehouse_jdbc_load(spark: SparkSession, source_dir: str) -> DataFrame:
         for t in refresh.TABLES
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+# ---- learning tasks -------------------------------------------------------------------------
+
+def _features(x: OrderExports) -> DataFrame:
+    return models.order_features(x.orders(), x.customers(), x.lines(True), x.payments())
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return models.late_delivery_model(_features(x), new_run_dir(spark, "late_delivery_model"))
+
+
+def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return models.delivery_days_model(_features(x), new_run_dir(spark, "delivery_days_model"))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(_summary_exact(spark, source_dir), new_run_dir(spark, "customer_segments"))
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.monthly_sales_forecast(monthly_sales_by_region(spark, source_dir))
+
+
+def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return models.repeat_purchase_model(_features(x), x.customers(), new_run_dir(spark, "repeat_purchase_model"))
