@@ -18,6 +18,7 @@ again with the same ``work_dir`` resumes from its checkpoint: no event is lost o
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -91,22 +92,23 @@ _STATE_SCHEMA = "updated_us long, update_id long, order_status string, delivered
 def _advance_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep one order's latest event (greatest updated_at, then update_id); emit the previous
     and new latest when a newer event arrives. Redelivered or older events change nothing."""
-    events = pd.concat(list(batches), ignore_index=True)
-    events = events.sort_values(["updated_us", "update_id"], kind="mergesort")
-    best = events.iloc[-1]
-    candidate = (int(best["updated_us"]), int(best["update_id"]), best["order_status"], best["delivered_text"])
-    previous = state.get if state.exists else None
-    if previous is not None and (candidate[0], candidate[1]) <= (previous[0], previous[1]):
+    best = state.get if state.exists else None
+    previous = best
+    for pdf in batches:
+        for event in zip(pdf["updated_us"].tolist(), pdf["update_id"].tolist(),
+                         pdf["order_status"].tolist(), pdf["delivered_text"].tolist()):
+            if best is None or (event[0], event[1]) > (best[0], best[1]):
+                best = event
+    if best is previous:
         return
-    state.update(candidate)
+    state.update(tuple(best))
     prev = previous if previous is not None else (None, None, None, None)
-    yield pd.DataFrame([{
-        "order_id": key[0],
-        "prev_updated_us": prev[0], "prev_update_id": prev[1],
-        "prev_order_status": prev[2], "prev_delivered_text": prev[3],
-        "updated_us": candidate[0], "update_id": candidate[1],
-        "order_status": candidate[2], "delivered_text": candidate[3],
-    }])
+    yield pd.DataFrame({
+        "order_id": [key[0]],
+        "prev_updated_us": [prev[0]], "prev_update_id": [prev[1]],
+        "prev_order_status": [prev[2]], "prev_delivered_text": [prev[3]],
+        "updated_us": [best[0]], "update_id": [best[1]], "order_status": [best[2]], "delivered_text": [best[3]],
+    })
 
 
 def _as_latest(df: DataFrame, prefix: str = "") -> DataFrame:
@@ -141,12 +143,20 @@ def current_order_state(
     """
     if (orders is None) != (customers is None):
         raise ValueError("pass both orders and customers, or neither")
+    latest_table = ChangelogTable(f"{work_dir}/latest_events", ["order_id"])
+    if orders is None:
+        # Only the latest event per order is needed: a built-in max over (updated_at,
+        # update_id, ...) in the state store, unaffected by copies or arrival order.
+        events = stream_export(spark, updates_path, "updates", max_files_per_trigger)
+        latest = events.groupBy("order_id").agg(feed.latest_event_column().alias("ev"))
+        writer = latest.writeStream.outputMode("update").foreachBatch(
+            lambda df, batch_id: latest_table.write(df, batch_id))
+        return _start(writer, work_dir, "current_order_state", available_now, trigger_seconds)
     raw = stream_export(spark, updates_path, "updates", max_files_per_trigger).select(
         "order_id", F.unix_micros("updated_at").alias("updated_us"), "update_id", "order_status",
         F.col("order_delivered_customer_date").alias("delivered_text"))
     advanced = raw.groupBy("order_id").applyInPandasWithState(
         _advance_latest, _ADVANCE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    latest_table = ChangelogTable(f"{work_dir}/latest_events", ["order_id"])
     region_table = ChangelogTable(f"{work_dir}/region_counts", ["region"])
     snapshot = distinct_orders(orders) if orders is not None else None
 
@@ -263,35 +273,33 @@ _TRANSITION_SCHEMA = "from_status string, to_status string, delta long"
 _HISTORY_SCHEMA = "update_ids array<long>, updated_us array<long>, statuses array<string>"
 
 
-def _pairs(history: pd.DataFrame) -> pd.Series:
-    ordered = history.sort_values(["updated_us", "update_id"], kind="mergesort")
-    to_status = ordered["order_status"].tolist()
-    from_status = [None] + to_status[:-1]
-    return pd.Series(list(zip(from_status, to_status))).value_counts(dropna=False)
+def _pair_counts(events: list[tuple]) -> Counter:
+    """(previous status, status) counts of one order's events ordered by time, then id."""
+    statuses = [e[2] for e in sorted(events, key=lambda e: (e[1], e[0]))]
+    return Counter(zip([None, *statuses[:-1]], statuses))
 
 
 def _advance_transitions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep one order's events; emit how its (from, to) transition counts change."""
-    cols = ["update_id", "updated_us", "order_status"]
-    if state.exists:
-        ids, times, statuses = state.get
-        before = pd.DataFrame({"update_id": list(ids), "updated_us": list(times), "order_status": list(statuses)})
-    else:
-        before = pd.DataFrame({c: [] for c in cols})
-    incoming = pd.concat(list(batches), ignore_index=True)[cols]
-    fresh = incoming[~incoming["update_id"].isin(before["update_id"])].drop_duplicates("update_id")
-    if fresh.empty:
+    before = list(zip(*state.get)) if state.exists else []
+    seen = {e[0] for e in before}
+    after = list(before)
+    for pdf in batches:
+        for event in zip(pdf["update_id"].tolist(), pdf["updated_us"].tolist(), pdf["order_status"].tolist()):
+            if event[0] not in seen:
+                seen.add(event[0])
+                after.append(event)
+    if len(after) == len(before):
         return
-    after = pd.concat([before, fresh], ignore_index=True)
-    state.update((after["update_id"].astype("int64").tolist(), after["updated_us"].astype("int64").tolist(),
-                  after["order_status"].tolist()))
-    delta = _pairs(after).sub(_pairs(before) if len(before) else pd.Series(dtype="int64"), fill_value=0)
-    delta = delta[delta != 0]
-    if delta.empty:
+    state.update(tuple(list(col) for col in zip(*after)))
+    delta = _pair_counts(after)
+    delta.subtract(_pair_counts(before))
+    changed = [(pair, n) for pair, n in delta.items() if n != 0]
+    if not changed:
         return
     yield pd.DataFrame({
-        "from_status": [k[0] for k in delta.index], "to_status": [k[1] for k in delta.index],
-        "delta": delta.astype("int64").tolist(),
+        "from_status": [p[0] for p, _ in changed], "to_status": [p[1] for p, _ in changed],
+        "delta": [n for _, n in changed],
     })
 
 

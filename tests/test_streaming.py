@@ -98,3 +98,10 @@ def test_streaming_sales_summary_restart(spark, sf_dir):
     work = _run_in_two_stops(spark, (root, files), job)
     want = datasets.sales_summary(datasets.order_facts_exact(x.orders(stored_order=True), x.customers(), x.payments()))
     assert_same_rows(sales_jobs.read_streaming_sales_summary(spark, work), *_cols(want))
+
+
+def test_current_state_alone_restart(spark, sf_dir, staged):
+    x = OrderExports(spark, sf_dir)
+    work = _run_in_two_stops(spark, staged, feed_jobs.current_order_state)
+    current = feed.current_order_state(x.orders(), x.updates())
+    assert_same_rows(feed_jobs.read_current_order_state(spark, work, x.orders()), *_cols(current))
