@@ -210,11 +210,14 @@ def delivery_counts(facts: DataFrame, group_by: list[str]) -> DataFrame:
 
     total_orders counts distinct order ids; the other counts include repeated rows.
     ``days_sum`` / ``days_count`` give the mean delivery days. Aggregated first per
-    (group, order) and then per group, both steps with partial aggregation, so a dominant
-    region costs one row per task.
+    (group, order) and then per group, with partial aggregation before the one shuffle, so a
+    dominant region costs one row per task.
     """
     rows = facts.where(F.col("customer_state").isNotNull()).withColumnRenamed("customer_state", "region")
-    per_order = rows.groupBy(*group_by, "order_id").agg(
+    # Copies of an order share its customer_id, so adding customer_id to the key leaves the
+    # groups unchanged; the rows are already hash-partitioned by customer_id after the
+    # customer join, so this step needs no shuffle of its own.
+    per_order = rows.groupBy(*group_by, "customer_id", "order_id").agg(
         F.sum("is_delivered").alias("delivered"),
         F.sum("is_pending").alias("pending"),
         F.sum("is_late").alias("late"),

@@ -69,7 +69,8 @@ def seller_late_rate(lines: DataFrame, orders: DataFrame) -> DataFrame:
     o = distinct_orders(orders).select(
         "order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
     o = o.where(F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull())
-    l = known_lines(lines, orders).select("order_id", "seller_id")
+    # The inner join with the orders keeps only lines of known orders.
+    l = datasets.distinct_lines(lines).select("order_id", "seller_id")
     pairs = l.join(o, "order_id").groupBy("seller_id", "order_id").agg(
         F.max(M.flag_late("order_delivered_customer_date", "order_estimated_delivery_date")).alias("late"))
     agg = pairs.groupBy("seller_id").agg(
@@ -115,7 +116,8 @@ def order_fanout_profile(orders: DataFrame, lines: DataFrame, payments: DataFram
     o = _order_ids(orders)
 
     def profile(df: DataFrame, key: str, rows: str, ids: str) -> DataFrame:
-        per_key = df.groupBy("order_id", key).agg(F.count(F.lit(1)).alias("n"))
+        # One shuffle by order_id serves both aggregation steps and the join that follows.
+        per_key = df.repartition("order_id").groupBy("order_id", key).agg(F.count(F.lit(1)).alias("n"))
         return per_key.groupBy("order_id").agg(F.sum("n").alias(rows), F.count(F.lit(1)).alias(ids))
 
     lp = profile(lines, "order_item_id", "line_rows", "item_ids")
