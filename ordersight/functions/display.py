@@ -37,9 +37,14 @@ def money_text(cents_value) -> Column:
     return F.concat(sign, F.lit("$"), F.format_number(F.abs(v), 2))
 
 
-def date_text(ts) -> Column:
-    """Month/day/year without leading zeros (``2/3/2018``); ``N/A`` when missing."""
+def date_text(ts, pattern: str | None = None) -> Column:
+    """Month/day/year without leading zeros (``2/3/2018``); ``N/A`` when missing.
+
+    ``pattern`` (a Spark datetime pattern such as ``dd.MM.yyyy``) formats the date instead.
+    """
     d = F.to_date(_col(ts))
+    if pattern is not None:
+        return F.coalesce(F.date_format(d, pattern), F.lit(MISSING_LABEL))
     text = F.concat_ws(
         "/", F.month(d).cast("string"), F.dayofmonth(d).cast("string"), F.year(d).cast("string")
     )

@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_nonnull(left: DataFrame, right: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` with SQL equality; NULL keys match nothing.
 
-    Rows whose key is NULL skip the shuffle and get NULL right-side columns.
+    Rows whose key is NULL skip the shuffle and get NULL right-side columns. With
+    ``null_safe`` a NULL key instead matches the right side's NULL-key rows (the behaviour of
+    in-memory data-frame merges), as an equi-join on ``<=>``; all NULL keys then meet in one
+    task, so use it only where NULL keys are known to be rare.
     """
     k = F.col(key)
+    if null_safe:
+        renamed = right.withColumnRenamed(key, "_right_key")
+        return left.join(renamed, left[key].eqNullSafe(renamed["_right_key"]), "left").drop("_right_key")
     matched = left.where(k.isNotNull()).join(right, key, "left")
     unmatched = left.where(k.isNull()).select(
         *[F.col(c) for c in left.columns],

@@ -49,6 +49,15 @@ def parse_order_times(orders: DataFrame, columns=ORDER_TIME_COLUMNS) -> DataFram
     return orders.withColumns({c: TM.parse_time(c) for c in columns})
 
 
+MONEY_COLUMNS = ["price", "freight_value", "payment_value"]
+
+
+def fill_money_nulls(df: DataFrame, columns=MONEY_COLUMNS) -> DataFrame:
+    """Missing money becomes 0 in the given columns (those present in ``df``)."""
+    zero = F.lit(0).cast("decimal(18,2)")
+    return df.withColumns({c: F.coalesce(F.col(c), zero) for c in columns if c in df.columns})
+
+
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order id of the payments export: exact paid sum (repeats count), rows, NULL values.
 

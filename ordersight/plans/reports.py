@@ -143,11 +143,16 @@ def monthly_order_sales(facts_exact: DataFrame) -> DataFrame:
     )
 
 
-def sales_summary_json(summary: DataFrame) -> DataFrame:
-    """Each summary row as one JSON object with the contract's keys in order, explicit nulls
-    and ``yyyy-MM-ddTHH:mm:ss`` timestamps."""
+def json_records(df: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Each row as one JSON object with exactly ``fields`` in order, NULLs written as null
+    and zone-less timestamps as ``yyyy-MM-ddTHH:mm:ss``; ``keep`` columns ride along."""
     record = F.to_json(
-        F.struct(*[F.col(c) for c in SALES_SUMMARY_COLUMNS]),
+        F.struct(*[F.col(c) for c in fields]),
         {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"},
     )
-    return summary.select("customer_unique_id", record.alias("record"))
+    return df.select(*(keep or []), record.alias("record"))
+
+
+def sales_summary_json(summary: DataFrame) -> DataFrame:
+    """Each summary row as a JSON record of the response contract's fields."""
+    return json_records(summary, SALES_SUMMARY_COLUMNS, keep=["customer_unique_id"])

@@ -4,7 +4,7 @@ Without a transactional table format, an upsert sink is written as one folder pe
 (``batch_id=N``). ``foreachBatch`` may run a batch again after a failure; writing that batch's
 folder with overwrite makes the replay replace, not duplicate, its rows. Readers take, per key,
 the row of the greatest batch id. Every write is proportional to the micro-batch, never to the
-table; ``compact`` folds the log into one folder when it grows long.
+table.
 """
 
 from __future__ import annotations

@@ -56,3 +56,23 @@ def test_display(spark):
     assert dates == ["2/3/2018", "N/A"]
     assert _one(spark, D.abbreviate("s"), [("u1",)], "s string") == ["u1..."]
     assert _one(spark, D.default_label("s"), [("",), (None,), ("SP",)], "s string") == ["N/A", "N/A", "SP"]
+
+
+def test_left_join_nonnull_and_null_safe(spark):
+    from ordersight.operators.joins import left_join_nonnull
+
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "z")], "id int, k string")
+    right = spark.createDataFrame([("a", 10), (None, 99)], "k string, v int")
+    plain = sorted(tuple(r) for r in left_join_nonnull(left, right, "k").select("id", "v").collect())
+    assert plain == [(1, 10), (2, None), (3, None)]
+    safe = sorted(tuple(r) for r in left_join_nonnull(left, right, "k", null_safe=True).select("id", "v").collect())
+    assert safe == [(1, 10), (2, 99), (3, None)]
+
+
+def test_fill_money_nulls_and_date_pattern(spark):
+    from ordersight.plans.datasets import fill_money_nulls
+
+    df = spark.createDataFrame([(None, 1)], "price decimal(18,2), n int")
+    assert float(fill_money_nulls(df).first().price) == 0.0
+    got = _one(spark, D.date_text("t", "dd.MM.yyyy"), [(dt.datetime(2018, 2, 3, 1),), (None,)], "t timestamp_ntz")
+    assert got == ["03.02.2018", "N/A"]
