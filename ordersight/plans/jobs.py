@@ -446,3 +446,16 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     return models.repeat_purchase_model(_features(x), x.customers(), new_run_dir(spark, "repeat_purchase_model"))
+
+
+# ---- further analyses -----------------------------------------------------------------------
+
+def region_normalized_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.region_normalized_delivery_performance(
+        datasets.order_facts_exact(x.orders(), x.customers(), x.payments()))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.seller_scorecard(x.lines(True), x.orders())

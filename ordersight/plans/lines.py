@@ -131,3 +131,36 @@ def order_fanout_profile(orders: DataFrame, lines: DataFrame, payments: DataFram
     one = F.lit(1).cast("long")
     return joined.withColumn(
         "raw_rows", F.greatest("item_ids", one) * F.greatest("payment_ids", one))
+
+
+def seller_scorecard(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: items, orders, revenue, freight share, and over its orders with both times
+    known, the late share and mean days past the estimate (exact days, negative when early).
+
+    Lines are the first row per item key of known orders. An order with several sellers
+    counts for each. Sellers are ranked by revenue, ties by id.
+    """
+    o = distinct_orders(orders).select(
+        "order_id",
+        TM.elapsed_seconds("order_estimated_delivery_date", "order_delivered_customer_date").alias("past_secs"))
+    l = datasets.distinct_lines(lines).join(o, "order_id")
+    # past_secs is one value per order, so it rides in the key and the step stays a hash aggregate.
+    per_order = l.groupBy("seller_id", "order_id", "past_secs").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"),
+        F.sum(F.coalesce("freight_value", _zero())).alias("freight"))
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.sum("items").alias("items"), F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+        F.sum("freight").cast("decimal(18,2)").alias("freight"),
+        F.count("past_secs").alias("timed_orders"),
+        F.count_if(F.col("past_secs") > 0).alias("late_orders"),
+        F.sum("past_secs").alias("past_sum"))
+    scored = per_seller.select(
+        "seller_id", "items", "orders", "revenue", "freight",
+        M.percent_or_zero(F.col("freight"), F.col("revenue") + F.col("freight")).alias("freight_share"),
+        "timed_orders", "late_orders",
+        M.percent_or_zero("late_orders", "timed_orders").alias("late_rate"),
+        (M.mean_or_null("past_sum", "timed_orders") / F.lit(float(TM.SECONDS_PER_DAY))).alias("mean_days_past_estimate"),
+    )
+    ranked = global_position(scored, [F.col("revenue").desc(), F.col("seller_id").asc()])
+    return ranked

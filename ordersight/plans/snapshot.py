@@ -278,3 +278,18 @@ def sample_orders_by_region(
     buckets = 1 << 53
     u = F.pmod(F.xxhash64(F.col("order_id"), F.lit(seed)), F.lit(buckets)).cast("double") / F.lit(float(buckets))
     return o.where(u < F.lit(fraction)).select("order_id", "region", "order_status", "order_purchase_timestamp")
+
+
+def normalized_region(region) -> "F.Column":
+    """A region code with surrounding white space removed and upper-cased."""
+    col = F.col(region) if isinstance(region, str) else region
+    return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
+
+
+def region_normalized_delivery_performance(facts_exact: DataFrame) -> DataFrame:
+    """Delivery performance with region codes normalised, so 'qn' and 'QN ' count as 'QN'.
+
+    Same rules and columns as the per-region table; only the grouping key differs.
+    """
+    normalized = facts_exact.withColumn("customer_state", normalized_region("customer_state"))
+    return datasets.delivery_measures(datasets.delivery_counts(normalized, ["region"]), ["region"])

@@ -166,17 +166,18 @@ def current_order_state(
             latest_table.write(_as_latest(batch), batch_id)
             if snapshot is None:
                 return
-            changed = snapshot.join(batch.select("order_id"), "order_id", "left_semi")
-            new_rows = feed.apply_latest_events(changed, _as_latest(batch))
-            old_rows = feed.apply_latest_events(changed, _as_latest(batch, "prev_"))
             base = region_table.latest_batch(spark, before=batch_id)
             if base is None:
-                no_events = _as_latest(batch).limit(0)
-                base = datasets.delivery_counts(
-                    datasets.delivery_facts(feed.apply_latest_events(snapshot, no_events), customers), ["region"])
-            delta_new = datasets.delivery_counts(datasets.delivery_facts(new_rows, customers), ["region"])
-            delta_old = datasets.delivery_counts(datasets.delivery_facts(old_rows, customers), ["region"])
-            merged = _signed(base, 1).unionByName(_signed(delta_new, 1)).unionByName(_signed(delta_old, -1))
+                # First batch: count the current orders directly.
+                current = feed.apply_latest_events(snapshot, _as_latest(batch))
+                merged = datasets.delivery_counts(datasets.delivery_facts(current, customers), ["region"])
+            else:
+                changed = snapshot.join(batch.select("order_id"), "order_id", "left_semi")
+                new_rows = feed.apply_latest_events(changed, _as_latest(batch))
+                old_rows = feed.apply_latest_events(changed, _as_latest(batch, "prev_"))
+                delta_new = datasets.delivery_counts(datasets.delivery_facts(new_rows, customers), ["region"])
+                delta_old = datasets.delivery_counts(datasets.delivery_facts(old_rows, customers), ["region"])
+                merged = _signed(base, 1).unionByName(_signed(delta_new, 1)).unionByName(_signed(delta_old, -1))
             counts = merged.groupBy("region").agg(*[
                 F.sum(c).cast("long").alias(c) for c in
                 ["total_orders", "delivered_count", "pending_count", "total_late", "days_sum", "days_count"]
