@@ -86,3 +86,13 @@ def test_top_report_and_scorecard(spark, golden_dir):
     assert card["SP"].position == 1 and card["SP"].percent_pending == 33.33
     assert card["SP"].late_band == "red" and card["SP"].pending_band == "red"
     assert card["RJ"].avg_delivery_days == -1.0 and card["AM"].avg_delivery_days is None
+
+
+def test_deep_pages_match_shallow_pages(spark, sf_dir):
+    from ordersight.operators.ranking import page
+    from ordersight.plans.reports import sales_rank
+
+    summary = jobs.sales_summary(spark, sf_dir)
+    shallow = [tuple(r) for r in page(summary, sales_rank(), 7, 50).collect()]
+    deep = [tuple(r) for r in page(summary, sales_rank(), 7, 50, deep_from=10).collect()]
+    assert deep == shallow and [r[0] for r in deep] == list(range(301, 351))
