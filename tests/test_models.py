@@ -1,4 +1,4 @@
-"""Learning tasks, judged on held-out data: later orders the models never saw."""
+"""Learning tasks, scored on held-out data: later orders the models never saw."""
 
 from __future__ import annotations
 
