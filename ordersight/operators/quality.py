@@ -51,35 +51,39 @@ def duplicate_rows_report(tables: dict[str, tuple[DataFrame, Sequence[str]]]) ->
 
 
 def column_profile(df: DataFrame, time_columns: Sequence[str] = ()) -> DataFrame:
-    """Per column: rows, NULLs and (for time text columns) unparsable values, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """Per column: rows, NULLs, unparsable time values (for ``time_columns``) and the table's
+    repeated rows, from one aggregation.
+
+    Rows are first grouped whole (partial aggregation folds copies before the shuffle) with
+    their copy count; every measure is then a weighted count over those groups, so the table
+    is scanned once and no join is needed to attach the repeated-row count.
+    """
+    copies = "_profile_copies"
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    weight = F.col(copies)
+    aggs = [F.sum(weight).alias("_rows"), F.count(F.lit(1)).alias("_distinct")]
     for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n::{c}"))
-        bad = F.count_if(TM.is_unparsable_time(c)) if c in time_columns else F.lit(0).cast("long")
+        aggs.append(F.sum(F.when(F.col(c).isNull(), weight)).alias(f"n::{c}"))
+        bad = F.sum(F.when(TM.is_unparsable_time(c), weight)) if c in time_columns else F.lit(0)
         aggs.append(bad.alias(f"u::{c}"))
-    wide = df.agg(*aggs)
+    wide = whole.agg(*aggs)
     stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`n::{c}`").alias("null_count"),
-                 F.col(f"`u::{c}`").alias("unparsable_count"))
+        F.struct(F.lit(c).alias("column_name"),
+                 F.coalesce(F.col(f"`n::{c}`"), F.lit(0)).cast("long").alias("null_count"),
+                 F.coalesce(F.col(f"`u::{c}`"), F.lit(0)).cast("long").alias("unparsable_count"))
         for c in df.columns
     ])).alias("p")
-    return wide.select(F.col("_rows").alias("row_count"), stacked).select(
-        "p.column_name", "row_count", "p.null_count", "p.unparsable_count")
+    rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
+    return wide.select(rows.alias("row_count"), (rows - F.col("_distinct")).alias("duplicate_rows"), stacked).select(
+        "p.column_name", "row_count", "p.null_count", "p.unparsable_count", "duplicate_rows")
 
 
 def input_quality_report(tables: dict[str, tuple[DataFrame, Sequence[str]]], time_columns: dict[str, Sequence[str]]) -> DataFrame:
     """Per (table, column): rows, NULLs, unparsable time values and the table's repeated rows."""
-    parts = []
-    for name, (df, key) in tables.items():
-        prof = column_profile(df, time_columns.get(name, ())).withColumn("table_name", F.lit(name))
-        # A one-row table joined on the table name: every column row gets the table's count.
-        dup = duplicate_profile(df, key).select(F.lit(name).alias("table_name"), "repeated_rows")
-        parts.append(
-            prof.join(F.broadcast(dup), "table_name").select(
-                F.lit(name).alias("table_name"), "column_name", "row_count", "null_count",
-                "unparsable_count", F.col("repeated_rows").alias("duplicate_rows"))
-        )
-    return _union_all(parts)
+    return _union_all(
+        column_profile(df, time_columns.get(name, ())).select(F.lit(name).alias("table_name"), "*")
+        for name, (df, _key) in tables.items()
+    )
 
 
 def orphan_check(rows: DataFrame, key: str, reference: DataFrame, ref_key: str, name: str) -> DataFrame:
