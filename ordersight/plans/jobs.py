@@ -427,16 +427,16 @@ def _features(x: OrderExports) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
-    return models.late_delivery_model(_features(x), new_run_dir(spark, "late_delivery_model"))
+    return models.late_delivery_model(_features(x), new_run_dir(spark, "late_delivery_model") + "/model")
 
 
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
-    return models.delivery_days_model(_features(x), new_run_dir(spark, "delivery_days_model"))
+    return models.delivery_days_model(_features(x), new_run_dir(spark, "delivery_days_model") + "/model")
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.customer_segments(_summary_exact(spark, source_dir), new_run_dir(spark, "customer_segments"))
+    return models.customer_segments(_summary_exact(spark, source_dir), new_run_dir(spark, "customer_segments") + "/model")
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,7 +445,7 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
-    return models.repeat_purchase_model(_features(x), x.customers(), new_run_dir(spark, "repeat_purchase_model"))
+    return models.repeat_purchase_model(_features(x), x.customers(), new_run_dir(spark, "repeat_purchase_model") + "/model")
 
 
 # ---- further analyses -----------------------------------------------------------------------

@@ -9,7 +9,7 @@ that a dominant region or account never lands on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions import measures as M
@@ -183,7 +183,7 @@ def cohort_retention(facts_exact: DataFrame) -> DataFrame:
 
 def region_code_variants(customers: DataFrame) -> DataFrame:
     """Stored region codes that differ from another only by case or surrounding white space."""
-    normalized = F.upper(F.regexp_replace("customer_state", r"^\s+|\s+$", ""))
+    normalized = normalized_region("customer_state")
     per_variant = (
         customers.where(F.col("customer_state").isNotNull())
         .groupBy(normalized.alias("normalized"), F.col("customer_state").alias("variant"))
@@ -280,7 +280,7 @@ def sample_orders_by_region(
     return o.where(u < F.lit(fraction)).select("order_id", "region", "order_status", "order_purchase_timestamp")
 
 
-def normalized_region(region) -> "F.Column":
+def normalized_region(region) -> Column:
     """A region code with surrounding white space removed and upper-cased."""
     col = F.col(region) if isinstance(region, str) else region
     return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
