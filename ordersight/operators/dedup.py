@@ -38,3 +38,13 @@ def distinct_copies(df: DataFrame, cluster_by: Sequence[str] | None = None) -> D
     if cluster_by:
         df = df.repartition(*cluster_by)
     return df.distinct()
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``keys`` where rows with equal keys are copies of each other.
+
+    Unlike ``distinct()`` over whole rows, this lets the optimizer drop every column a later
+    step does not read, down to the scan, and it keeps one row per key within each task
+    before the shuffle. The result is hash-partitioned by ``cluster_by`` (or ``keys``).
+    """
+    return keep_first(df, keys, [F.col(k) for k in keys], cluster_by)

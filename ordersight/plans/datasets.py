@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import measures as M
 from ordersight.functions import times as TM
-from ordersight.operators.dedup import distinct_copies, keep_first
+from ordersight.operators.dedup import keep_first, one_per_key
 from ordersight.operators.joins import left_join_nonnull
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS
 from ordersight.sources.exports import STORED_ORDER
@@ -94,9 +94,9 @@ def raw_orders(orders: DataFrame, customers: DataFrame, lines: DataFrame, paymen
 
     ``lines`` and ``payments`` need ``_stored_order``.
     """
-    cust = distinct_copies(customers, cluster_by=["customer_id"])
+    cust = one_per_key(customers, ["customer_id"])
     with_customer = left_join_nonnull(orders, cust, "customer_id")
-    per_order = distinct_copies(with_customer, cluster_by=["order_id"])
+    per_order = one_per_key(with_customer, ["order_id"])
     first_lines = distinct_lines(lines)
     first_payments = keep_first(
         payments, ["order_id", "payment_sequential"], [F.col(STORED_ORDER)], cluster_by=["order_id"]

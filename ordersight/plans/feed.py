@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions import times as TM
-from ordersight.operators.dedup import distinct_copies
+from ordersight.operators.dedup import distinct_copies, one_per_key
 from ordersight.plans import datasets
 from ordersight.plans.snapshot import distinct_orders
 
@@ -24,8 +24,8 @@ CURRENT_ORDER_COLUMNS = [
 
 
 def distinct_events(updates: DataFrame) -> DataFrame:
-    """One row per update_id, hash-partitioned by order_id."""
-    return distinct_copies(updates, cluster_by=["order_id"])
+    """One row per update_id (copies share their order_id), hash-partitioned by order_id."""
+    return one_per_key(updates, ["order_id", "update_id"], cluster_by=["order_id"])
 
 
 def latest_event_column():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import measures as M
 from ordersight.functions import times as TM
-from ordersight.operators.dedup import distinct_copies
+from ordersight.operators.dedup import distinct_copies, one_per_key
 from ordersight.operators.joins import left_join_nonnull
 from ordersight.plans import datasets
 from ordersight.schemas import ORDER_TIME_COLUMNS
@@ -22,15 +22,13 @@ from ordersight.schemas import ORDER_TIME_COLUMNS
 
 def distinct_orders(orders: DataFrame, parse_times: bool = True) -> DataFrame:
     """One row per order id (its rows are copies), time columns parsed."""
-    one = distinct_copies(orders, cluster_by=["order_id"])
+    one = one_per_key(orders, ["order_id"])
     return datasets.parse_order_times(one) if parse_times else one
 
 
 def customer_regions(customers: DataFrame) -> DataFrame:
     """``customer_id`` to its ``customer_state`` (named ``region``), one row per customer id."""
-    return distinct_copies(
-        customers.select("customer_id", F.col("customer_state").alias("region")), cluster_by=["customer_id"]
-    )
+    return one_per_key(customers.select("customer_id", F.col("customer_state").alias("region")), ["customer_id"])
 
 
 def orders_with_region(orders: DataFrame, customers: DataFrame) -> DataFrame:

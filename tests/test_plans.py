@@ -45,3 +45,20 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = _plan(jobs.delivery_performance(spark, sf_dir))
     assert "customer_city" not in plan and "customer_zip_code_prefix" not in plan
     assert "payment_value" not in plan
+
+
+def _scans(df) -> list[str]:
+    return [line for line in _plan(df).split("\n") if "FileScan" in line]
+
+
+def test_report_on_raw_orders_reads_only_needed_columns(spark, sf_dir):
+    scans = "\n".join(_scans(jobs.monthly_sales_trend(spark, sf_dir)))
+    for unused in ("order_status", "order_approved_at", "customer_city", "product_id", "price", "payment_type"):
+        assert unused not in scans, unused
+
+
+def test_snapshot_analysis_reads_only_needed_columns(spark, sf_dir):
+    scans = "\n".join(_scans(jobs.weekday_hour_orders(spark, sf_dir)))
+    assert "order_purchase_timestamp" in scans
+    for unused in ("order_status", "order_delivered_customer_date", "customer_id"):
+        assert unused not in scans, unused
