@@ -82,3 +82,17 @@ def test_csv_exports_give_the_same_tables(spark, data_root):
     fc = datasets.order_facts_exact(c.orders(stored_order=True), c.customers(), c.payments())
     fp = datasets.order_facts_exact(p.orders(stored_order=True), p.customers(), p.payments())
     assert _rows(datasets.sales_summary(fc)) == _rows(datasets.sales_summary(fp))
+
+
+def test_command_line_refresh_and_query(spark, sf_dir, capsys):
+    from ordersight.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["refresh", "--input", sf_dir, "--output", out]) == 0
+    assert sorted(os.listdir(out)) == sorted(refresh.TABLES)
+    target = os.path.join(out, "scorecard")
+    assert main(["query", "delivery_scorecard", "--input", sf_dir, "--output", target, "--format", "json"]) == 0
+    assert spark.read.json(target).count() == jobs.delivery_performance(spark, sf_dir).count()
+    work = tempfile.mkdtemp(prefix="cli-stream-")
+    assert main(["stream", "hourly_status_counts", "--input", sf_dir, "--work-dir", work]) == 0
+    assert os.path.isdir(os.path.join(work, "hourly_status_counts"))
