@@ -76,7 +76,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         query = FEED_STREAMS[args.name](spark, args.feed or x.path("updates"), args.work_dir, **run)
     if args.continuous:
-        query.awaitTermination()
+        for q in query if isinstance(query, list) else [query]:
+            q.awaitTermination()
     return 0
 
 

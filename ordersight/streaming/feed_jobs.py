@@ -34,12 +34,16 @@ from ordersight.streaming.changelog import ChangelogTable
 from ordersight.streaming.sources import stream_export
 
 
-def _start(writer, work_dir: str, name: str, available_now: bool, trigger_seconds: int) -> StreamingQuery:
+def _start(writer, work_dir: str, name: str, available_now: bool, trigger_seconds: int,
+           wait: bool = True) -> StreamingQuery:
+    """Start a query with its checkpoint under ``work_dir``; with ``available_now`` it stops
+    once the input available at start is consumed (awaited unless ``wait`` is False)."""
     writer = writer.option("checkpointLocation", f"{work_dir}/_checkpoints/{name}").queryName(
         f"{name}_{abs(hash(work_dir)) % 10**8}")
     if available_now:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        if wait:
+            query.awaitTermination()
         return query
     return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
