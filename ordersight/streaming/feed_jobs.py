@@ -147,7 +147,7 @@ def current_order_state(
     """
     if (orders is None) != (customers is None):
         raise ValueError("pass both orders and customers, or neither")
-    latest_table = ChangelogTable(f"{work_dir}/latest_events", ["order_id"])
+    latest_table = ChangelogTable(f"{work_dir}/latest_events", ["order_id"], COMPACT_EVERY)
     if orders is None:
         # Only the latest event per order is needed: a built-in max over (updated_at,
         # update_id, ...) in the state store, unaffected by copies or arrival order.
@@ -210,9 +210,13 @@ def read_current_delivery_performance(spark: SparkSession, work_dir: str) -> Dat
 
 # ---- keyed streaming aggregations -------------------------------------------------------
 
+# Upsert tables fold their micro-batch log into a compaction this often.
+COMPACT_EVERY = 50
+
+
 def _upsert_aggregate(agg: DataFrame, key: list[str], work_dir: str, name: str,
                       available_now: bool, trigger_seconds: int) -> StreamingQuery:
-    table = ChangelogTable(f"{work_dir}/{name}", key)
+    table = ChangelogTable(f"{work_dir}/{name}", key, COMPACT_EVERY)
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.write(df, batch_id))
     return _start(writer, work_dir, name, available_now, trigger_seconds)
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersight.functions import measures as M
 from ordersight.plans import datasets
 from ordersight.streaming.changelog import ChangelogTable
-from ordersight.streaming.feed_jobs import _start
+from ordersight.streaming.feed_jobs import COMPACT_EVERY, _start
 from ordersight.streaming.sources import stream_export
 
 KEY = ["customer_unique_id"]
@@ -47,7 +47,7 @@ def streaming_sales_summary(
         F.count(F.lit(1)).alias("total_orders"))
     queries = []
     for name, agg in (("person_sales", sales), ("person_orders", counts)):
-        table = ChangelogTable(f"{work_dir}/{name}", KEY)
+        table = ChangelogTable(f"{work_dir}/{name}", KEY, COMPACT_EVERY)
         writer = agg.writeStream.outputMode("update").foreachBatch(
             lambda df, batch_id, table=table: table.write(df, batch_id))
         queries.append(_start(writer, work_dir, f"streaming_sales_summary_{name}", available_now, trigger_seconds,

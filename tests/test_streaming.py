@@ -105,3 +105,26 @@ def test_current_state_alone_restart(spark, sf_dir, staged):
     work = _run_in_two_stops(spark, staged, feed_jobs.current_order_state)
     current = feed.current_order_state(x.orders(), x.updates())
     assert_same_rows(feed_jobs.read_current_order_state(spark, work, x.orders()), *_cols(current))
+
+
+def test_changelog_compaction_keeps_the_current_rows(spark):
+    from ordersight.streaming.changelog import ChangelogTable
+
+    table = ChangelogTable(tempfile.mkdtemp(prefix="log-") + "/t", ["k"])
+    assert table.current(spark) is None
+    table.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    table.write(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    table.compact(spark, 1)
+    table.write(spark.createDataFrame([("b", 3), ("c", 3)], "k string, v int"), 2)
+    table.write(spark.createDataFrame([("b", 3), ("c", 3)], "k string, v int"), 2)  # a replay replaces itself
+    table.write(spark.createDataFrame([("b", 4)], "k string, v int"), 3)
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 2), ("b", 4), ("c", 3)]
+    assert sorted(tuple(r) for r in table.current(spark, before=2).collect()) == [("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in table.latest_batch(spark).collect()) == [("b", 4)]
+    table.compact(spark, 1)  # already compacted: nothing new is written
+    auto = ChangelogTable(tempfile.mkdtemp(prefix="log-") + "/t", ["k"], compact_every=2)
+    for batch in range(5):
+        auto.write(spark.createDataFrame([("a", batch), (f"k{batch}", batch)], "k string, v int"), batch)
+    assert [c[0] for c in auto._compactions(spark)] == [2, 4]
+    assert sorted(tuple(r) for r in auto.current(spark).collect()) == sorted(
+        [("a", 4)] + [(f"k{b}", b) for b in range(5)])
