@@ -42,11 +42,12 @@ def _stored_order_column(fmt: str) -> Column:
             F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.row_index").alias("row"),
         )
-    # Text formats have no row index: a split's start offset plus an id that grows within the
-    # split keeps the rows of one file in stored order.
+    # Text formats have no row index: a split's start offset, then an id that grows with the
+    # rows read within the split, keeps the rows of one file in stored order.
     return F.struct(
         F.col("_metadata.file_name").alias("file"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 33) + F.monotonically_increasing_id()).alias("row"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 

@@ -96,3 +96,20 @@ def test_command_line_refresh_and_query(spark, sf_dir, capsys):
     work = tempfile.mkdtemp(prefix="cli-stream-")
     assert main(["stream", "hourly_status_counts", "--input", sf_dir, "--work-dir", work]) == 0
     assert os.path.isdir(os.path.join(work, "hourly_status_counts"))
+
+
+def test_csv_stored_order_across_splits(spark, data_root):
+    """A CSV export read in many small splits keeps its rows' stored order."""
+    src = f"{data_root}/odd"
+    csv_dir = tempfile.mkdtemp(prefix="csv-splits-")
+    frame = pd.read_parquet(os.path.join(src, "order_lines.parquet"))
+    frame.to_csv(os.path.join(csv_dir, "order_lines.csv"), index=False)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = OrderExports(spark, csv_dir, fmt="csv").lines(stored_order=True)
+        assert lines.rdd.getNumPartitions() > 4
+        got = [r.order_id for r in lines.orderBy("_stored_order").select("order_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == frame["order_id"].tolist()
