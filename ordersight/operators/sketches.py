@@ -10,12 +10,18 @@ so the merged counts undercount by at most N / (counters + 1) and never overcoun
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; ship them by value so executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct(df: DataFrame, group_by: list, value: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``value`` per group (relative standard deviation ``rsd``)."""

@@ -18,10 +18,12 @@ again with the same ``work_dir`` resumes from its checkpoint: no event is lost o
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,10 @@ from ordersight.plans.snapshot import distinct_orders
 from ordersight.streaming.changelog import ChangelogTable
 from ordersight.streaming.sources import stream_export
 
+# Functions of this module run inside Python workers; ship them by value so executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _start(writer, work_dir: str, name: str, available_now: bool, trigger_seconds: int,
            wait: bool = True) -> StreamingQuery:
