@@ -44,3 +44,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size in bytes of the files under ``paths`` (from file-system metadata)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def partitions_for(spark: SparkSession, nbytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Partitions of about ``target_bytes`` for ``nbytes`` of input, at least 1 and at most
+    the session's ``spark.sql.shuffle.partitions``."""
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(ceiling, -(-nbytes // target_bytes)))

@@ -41,17 +41,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _start(writer, work_dir: str, name: str, available_now: bool, trigger_seconds: int,
-           wait: bool = True) -> StreamingQuery:
+           wait: bool = True, state_partitions: int | None = None, spark: SparkSession | None = None,
+           ) -> StreamingQuery:
     """Start a query with its checkpoint under ``work_dir``; with ``available_now`` it stops
-    once the input available at start is consumed (awaited unless ``wait`` is False)."""
+    once the input available at start is consumed (awaited unless ``wait`` is False).
+
+    ``state_partitions`` sets how many partitions the query's state is spread over. Spark
+    fixes that number when the query first starts and keeps it in the checkpoint, so it only
+    matters on the first run; by default it is the session's ``spark.sql.shuffle.partitions``.
+    """
     writer = writer.option("checkpointLocation", f"{work_dir}/_checkpoints/{name}").queryName(
         f"{name}_{abs(hash(work_dir)) % 10**8}")
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        if wait:
-            query.awaitTermination()
-        return query
-    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
+    if state_partitions and spark is not None:
+        # The query takes a copy of the session's settings when it starts.
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            query = writer.trigger(**trigger).start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    else:
+        query = writer.trigger(**trigger).start()
+    if available_now and wait:
+        query.awaitTermination()
+    return query
 
 
 def _events(spark: SparkSession, updates_path: str, max_files_per_trigger: int | None,
@@ -73,11 +87,13 @@ def _events(spark: SparkSession, updates_path: str, max_files_per_trigger: int |
 def dedup_order_updates(
     spark: SparkSession, updates_path: str, work_dir: str, max_files_per_trigger: int | None = None,
     dedup_horizon: str | None = None, available_now: bool = True, trigger_seconds: int = 60,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each new event once to ``<work_dir>/events`` (parquet)."""
     events = _events(spark, updates_path, max_files_per_trigger, dedup_horizon)
     writer = events.writeStream.format("parquet").outputMode("append").option("path", f"{work_dir}/events")
-    return _start(writer, work_dir, "dedup_order_updates", available_now, trigger_seconds)
+    return _start(writer, work_dir, "dedup_order_updates", available_now, trigger_seconds,
+                  state_partitions=state_partitions, spark=spark)
 
 
 def read_deduplicated_updates(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -142,7 +158,7 @@ def _signed(counts: DataFrame, sign: int) -> DataFrame:
 def current_order_state(
     spark: SparkSession, updates_path: str, work_dir: str, orders: DataFrame | None = None,
     customers: DataFrame | None = None, max_files_per_trigger: int | None = None,
-    available_now: bool = True, trigger_seconds: int = 60,
+    available_now: bool = True, trigger_seconds: int = 60, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert each order's latest event into ``<work_dir>/latest_events``.
 
@@ -161,7 +177,8 @@ def current_order_state(
         latest = events.groupBy("order_id").agg(feed.latest_event_column().alias("ev"))
         writer = latest.writeStream.outputMode("update").foreachBatch(
             lambda df, batch_id: latest_table.write(df, batch_id))
-        return _start(writer, work_dir, "current_order_state", available_now, trigger_seconds)
+        return _start(writer, work_dir, "current_order_state", available_now, trigger_seconds,
+                      state_partitions=state_partitions, spark=spark)
     raw = stream_export(spark, updates_path, "updates", max_files_per_trigger).select(
         "order_id", F.unix_micros("updated_at").alias("updated_us"), "update_id", "order_status",
         F.col("order_delivered_customer_date").alias("delivered_text"))
@@ -197,7 +214,8 @@ def current_order_state(
             batch.unpersist()
 
     writer = advanced.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(writer, work_dir, "current_order_state", available_now, trigger_seconds)
+    return _start(writer, work_dir, "current_order_state", available_now, trigger_seconds,
+                  state_partitions=state_partitions, spark=spark)
 
 
 def read_current_order_state(spark: SparkSession, work_dir: str, orders: DataFrame) -> DataFrame:
@@ -221,15 +239,17 @@ COMPACT_EVERY = 50
 
 
 def _upsert_aggregate(agg: DataFrame, key: list[str], work_dir: str, name: str,
-                      available_now: bool, trigger_seconds: int) -> StreamingQuery:
+                      available_now: bool, trigger_seconds: int, state_partitions: int | None = None,
+                      ) -> StreamingQuery:
     table = ChangelogTable(f"{work_dir}/{name}", key, COMPACT_EVERY)
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-    return _start(writer, work_dir, name, available_now, trigger_seconds)
+    return _start(writer, work_dir, name, available_now, trigger_seconds,
+                  state_partitions=state_partitions, spark=agg.sparkSession)
 
 
 def hourly_status_counts(
     spark: SparkSession, updates_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True, trigger_seconds: int = 60,
+    available_now: bool = True, trigger_seconds: int = 60, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Events per (UTC hour of updated_at, status); late events still update their window."""
     events = _events(spark, updates_path, max_files_per_trigger, None)
@@ -237,7 +257,7 @@ def hourly_status_counts(
         F.count(F.lit(1)).alias("events")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_status", "events")
     return _upsert_aggregate(agg, ["window_start", "order_status"], work_dir, "hourly_status_counts",
-                             available_now, trigger_seconds)
+                             available_now, trigger_seconds, state_partitions)
 
 
 def read_hourly_status_counts(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -246,14 +266,15 @@ def read_hourly_status_counts(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def order_status_milestones(
     spark: SparkSession, updates_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True, trigger_seconds: int = 60,
+    available_now: bool = True, trigger_seconds: int = 60, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per order: first approval, shipment and delivery times, events, latest status."""
     events = _events(spark, updates_path, max_files_per_trigger, None)
     agg = events.groupBy("order_id").agg(*feed.milestone_aggregates()).select(
         "order_id", "approved_at", "shipped_at", "delivered_at", "events",
         F.col("_latest.order_status").alias("last_status"))
-    return _upsert_aggregate(agg, ["order_id"], work_dir, "order_status_milestones", available_now, trigger_seconds)
+    return _upsert_aggregate(agg, ["order_id"], work_dir, "order_status_milestones", available_now,
+                             trigger_seconds, state_partitions)
 
 
 def read_order_status_milestones(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -263,6 +284,7 @@ def read_order_status_milestones(spark: SparkSession, work_dir: str) -> DataFram
 def late_update_report(
     spark: SparkSession, updates_path: str, work_dir: str, lateness_seconds: int = 3600,
     max_files_per_trigger: int | None = None, available_now: bool = True, trigger_seconds: int = 60,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per UTC day: events, late arrivals, worst and total lag, kept current as events arrive."""
     events = _events(spark, updates_path, max_files_per_trigger, None)
@@ -271,7 +293,8 @@ def late_update_report(
         F.count(F.lit(1)).alias("events"),
         F.count_if(lag > F.lit(lateness_seconds * 1_000_000)).alias("late_events"),
         F.max(lag).alias("max_lag_us"), F.sum(lag).alias("sum_lag_us"))
-    return _upsert_aggregate(agg, ["day"], work_dir, "late_update_report", available_now, trigger_seconds)
+    return _upsert_aggregate(agg, ["day"], work_dir, "late_update_report", available_now, trigger_seconds,
+                             state_partitions)
 
 
 def read_late_update_report(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -320,7 +343,7 @@ def _advance_transitions(key: tuple, batches: Iterator[pd.DataFrame], state: Gro
 
 def order_status_transitions(
     spark: SparkSession, updates_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True, trigger_seconds: int = 60,
+    available_now: bool = True, trigger_seconds: int = 60, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append changes of (from, to) transition counts to ``<work_dir>/transition_deltas``."""
     raw = stream_export(spark, updates_path, "updates", max_files_per_trigger).select(
@@ -329,7 +352,8 @@ def order_status_transitions(
         _advance_transitions, _TRANSITION_SCHEMA, _HISTORY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     writer = deltas.writeStream.format("parquet").outputMode("append").option(
         "path", f"{work_dir}/transition_deltas")
-    return _start(writer, work_dir, "order_status_transitions", available_now, trigger_seconds)
+    return _start(writer, work_dir, "order_status_transitions", available_now, trigger_seconds,
+                  state_partitions=state_partitions, spark=spark)
 
 
 def read_order_status_transitions(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ KEY = ["customer_unique_id"]
 def streaming_sales_summary(
     spark: SparkSession, orders_path: str, work_dir: str, customers: DataFrame, payments: DataFrame,
     max_files_per_trigger: int | None = None, available_now: bool = True, trigger_seconds: int = 60,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start (and with ``available_now`` run to completion) the two per-person streams."""
     orders = stream_export(spark, orders_path, "orders", max_files_per_trigger, stored_order=True)
@@ -51,7 +52,7 @@ def streaming_sales_summary(
         writer = agg.writeStream.outputMode("update").foreachBatch(
             lambda df, batch_id, table=table: table.write(df, batch_id))
         queries.append(_start(writer, work_dir, f"streaming_sales_summary_{name}", available_now, trigger_seconds,
-                              wait=False))
+                              wait=False, state_partitions=state_partitions, spark=spark))
     if available_now:
         # Both run side by side; wait for both to catch up.
         for query in queries:
