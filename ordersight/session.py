@@ -60,7 +60,9 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
 
 
 def partitions_for(spark: SparkSession, nbytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Partitions of about ``target_bytes`` for ``nbytes`` of input, at least 1 and at most
-    the session's ``spark.sql.shuffle.partitions``."""
+    """Partitions of about ``target_bytes`` for ``nbytes`` of input, never fewer than the
+    cores Spark has (so CPU-bound work stays parallel) and at most the session's
+    ``spark.sql.shuffle.partitions``."""
     ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(ceiling, -(-nbytes // target_bytes)))
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, min(ceiling, max(floor, -(-nbytes // target_bytes))))
