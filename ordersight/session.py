@@ -7,11 +7,10 @@ temporary folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,11 +40,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     path = f"{checkpoint_root(spark)}/ordersight/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    Cuts lineage: later steps read files that every executor shares, so a lost executor costs
+    no recomputation, and adaptive execution sees true sizes. The files stay for the cluster's
+    own clean-up of that folder.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_bytes(spark: SparkSession, *paths: str) -> int:
     """Total size in bytes of the files under ``paths`` (from file-system metadata)."""
     jvm = spark.sparkContext._jvm
