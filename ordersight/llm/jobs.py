@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import exact_dedup, mixing, packing, quality, simhash
+from ordersight.llm import exact_dedup, mixing, packing, page_text, quality, simhash, substring_dedup
 from ordersight.llm.common import table
 
 
@@ -53,3 +53,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when passages of 50 words that an earlier document has are removed."""
+    found = substring_dedup.remove_repeats(table(spark, folder, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract_text(table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
