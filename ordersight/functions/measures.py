@@ -45,8 +45,8 @@ def ratio_or_zero(part, whole) -> Column:
 
 
 def percent_or_zero(part, whole) -> Column:
-    """``100 * part / whole``, dividing first; 0 when ``whole`` is 0."""
-    return ratio_or_zero(part, whole) * F.lit(100.0)
+    """``100 * part / whole``, multiplying first; 0 when ``whole`` is 0."""
+    return ratio_or_zero(_col(part) * F.lit(100), whole)
 
 
 def mean_or_null(total, count) -> Column:

@@ -30,23 +30,14 @@ def top_k(
 
 def page(
     df: DataFrame, order: Sequence[Column], page_number: int = 1, page_size: int = 10,
-    max_page_size: int = 100, position: str = "position", deep_from: int = 100_000,
+    max_page_size: int = 100, position: str = "position",
 ) -> DataFrame:
     """Page ``page_number`` (from 1) of ``page_size`` rows (1 to ``max_page_size``).
 
-    Shallow pages keep the best ``offset + size`` rows per task. From row ``deep_from`` on,
-    that would hold too much per task, so the rows are numbered by the distributed
-    ``global_position`` instead and the page is a filter on the position.
+    Every page is the same lazy plan; its cost grows with the page's depth.
     """
     if not isinstance(page_number, int) or page_number < 1:
         raise ValueError(f"page must be an integer of at least 1, got {page_number!r}")
     if not isinstance(page_size, int) or not 1 <= page_size <= max_page_size:
         raise ValueError(f"page_size must be between 1 and {max_page_size}, got {page_size!r}")
-    offset = (page_number - 1) * page_size
-    if offset + page_size > deep_from:
-        from ordersight.operators.ordering import global_position
-
-        numbered = global_position(df, order, position)
-        window = (F.col(position) > F.lit(offset)) & (F.col(position) <= F.lit(offset + page_size))
-        return numbered.where(window).orderBy(position)
-    return top_k(df, order, page_size, position, offset=offset)
+    return top_k(df, order, page_size, position, offset=(page_number - 1) * page_size)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Functions of this module run inside Python workers; ship them by value so executors do not
@@ -41,18 +41,13 @@ def approx_quantiles(df: DataFrame, group_by: list, value: str, quantiles: list[
 def _misra_gries(counters: int, column: str):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             counts = batch[column].value_counts(dropna=False)
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-        out["rows"] = 0
-        # The partition's row total travels as one extra row with no item.
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})], ignore_index=True)
+        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
     return summarize
 
 
@@ -64,13 +59,11 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int =
     is returned; an item is returned only if its estimate reaches ``min_share`` minus the
     error bound, so items far below the share never appear.
     """
-    schema = "item string, count long, rows long"
+    schema = "item string, count long"
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(counters, column), schema)
-    merged = parts.groupBy("item").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("rows"))
-    # At most partitions x counters rows reach this window: bounded by the summary size.
-    total = F.sum("rows").over(Window.partitionBy())
-    with_total = merged.withColumn("rows", total)
+    merged = parts.groupBy("item").agg(F.sum("count").alias("estimate"))
+    with_total = merged.withColumn("rows", df.agg(F.count(F.lit(1))).scalar())
     floor = F.col("rows") * F.lit(min_share) - F.col("rows") / F.lit(counters + 1)
     return with_total.where(F.col("item").isNotNull() & (F.col("estimate") >= floor)).select(
         "item", F.col("estimate").cast("double").alias("estimate"), "rows")

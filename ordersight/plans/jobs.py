@@ -13,7 +13,8 @@ from ordersight import schemas
 from ordersight.operators import quality
 from ordersight.plans import datasets, estimates, feed, lines, models, payments, refresh, reports, snapshot
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
-from ordersight.session import input_bytes, new_run_dir, partitions_for
+from ordersight.session import new_run_dir
+from ordersight.sources import sinks
 from ordersight.sources.exports import OrderExports
 from ordersight.streaming import feed_jobs, sales_jobs
 
@@ -93,7 +94,10 @@ def monthly_order_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_summary_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_summary_json(sales_summary(spark, source_dir))
+    """The records, which are also written as a JSON-lines folder under the checkpoint root."""
+    records = reports.sales_summary_json(sales_summary(spark, source_dir))
+    sinks.write_json_lines(records, f"{new_run_dir(spark, 'sales_summary_json')}/records")
+    return records
 
 
 # ---- snapshot analyses -------------------------------------------------------------------
@@ -316,28 +320,24 @@ def stale_shipments(spark: SparkSession, source_dir: str, days: int = 30) -> Dat
 
 # ---- status-change feed (streaming) -----------------------------------------------------
 # Each runs its streaming job over the feed until the available events are consumed, in a
-# fresh folder under the session's checkpoint directory, and returns the resulting table.
+# fresh folder under the session's checkpoint directory, and returns the resulting table. The state
+# has one partition per core; a long-lived job that will outgrow its first cluster passes its own number.
 
 def _feed_path(x: OrderExports) -> str:
     return x.path("updates")
 
 
-def _state_partitions(spark: SparkSession, *paths: str) -> int:
-    """State partitions of about 128 MB of input each, capped by the session's setting."""
-    return partitions_for(spark, input_bytes(spark, *paths))
-
-
 def dedup_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "dedup_order_updates")
-    feed_jobs.dedup_order_updates(spark, _feed_path(x), work, state_partitions=_state_partitions(spark, _feed_path(x)))
+    feed_jobs.dedup_order_updates(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_deduplicated_updates(spark, work)
 
 
 def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "current_order_state")
-    feed_jobs.current_order_state(spark, _feed_path(x), work, state_partitions=_state_partitions(spark, _feed_path(x)))
+    feed_jobs.current_order_state(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_current_order_state(spark, work, x.orders())
 
 
@@ -345,35 +345,35 @@ def current_delivery_performance(spark: SparkSession, source_dir: str) -> DataFr
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "current_delivery_performance")
     feed_jobs.current_order_state(spark, _feed_path(x), work, orders=x.orders(), customers=x.customers(),
-                                  state_partitions=_state_partitions(spark, _feed_path(x)))
+                                  state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_current_delivery_performance(spark, work)
 
 
 def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "order_status_transitions")
-    feed_jobs.order_status_transitions(spark, _feed_path(x), work, state_partitions=_state_partitions(spark, _feed_path(x)))
+    feed_jobs.order_status_transitions(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_order_status_transitions(spark, work)
 
 
 def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "late_update_report")
-    feed_jobs.late_update_report(spark, _feed_path(x), work, state_partitions=_state_partitions(spark, _feed_path(x)))
+    feed_jobs.late_update_report(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_late_update_report(spark, work)
 
 
 def hourly_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "hourly_status_counts")
-    feed_jobs.hourly_status_counts(spark, _feed_path(x), work, state_partitions=_state_partitions(spark, _feed_path(x)))
+    feed_jobs.hourly_status_counts(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_hourly_status_counts(spark, work)
 
 
 def order_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "order_status_milestones")
-    feed_jobs.order_status_milestones(spark, _feed_path(x), work, state_partitions=_state_partitions(spark, _feed_path(x)))
+    feed_jobs.order_status_milestones(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_order_status_milestones(spark, work)
 
 
@@ -381,7 +381,7 @@ def streaming_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "streaming_sales_summary")
     sales_jobs.streaming_sales_summary(spark, x.path("orders"), work, x.customers(), x.payments(),
-                                       state_partitions=_state_partitions(spark, x.path("orders")))
+                                       state_partitions=spark.sparkContext.defaultParallelism)
     return sales_jobs.read_streaming_sales_summary(spark, work)
 
 

@@ -55,25 +55,3 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, job)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def input_bytes(spark: SparkSession, *paths: str) -> int:
-    """Total size in bytes of the files under ``paths`` (from file-system metadata)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            total += fs.getContentSummary(p).getLength()
-    return total
-
-
-def partitions_for(spark: SparkSession, nbytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Partitions of about ``target_bytes`` for ``nbytes`` of input, never fewer than the
-    cores Spark has (so CPU-bound work stays parallel) and at most the session's
-    ``spark.sql.shuffle.partitions``."""
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = spark.sparkContext.defaultParallelism
-    return max(1, min(ceiling, max(floor, -(-nbytes // target_bytes))))

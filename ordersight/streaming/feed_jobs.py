@@ -68,29 +68,20 @@ def _start(writer, work_dir: str, name: str, available_now: bool, trigger_second
     return query
 
 
-def _events(spark: SparkSession, updates_path: str, max_files_per_trigger: int | None,
-            dedup_horizon: str | None) -> DataFrame:
-    """The feed as a stream without redelivered copies.
-
-    By default every update_id is remembered (exact for any delay). With ``dedup_horizon``
-    (e.g. ``"2 days"``) only ids whose arrival time lies within that horizon are kept, which
-    bounds the state when copies are known to arrive within it.
-    """
-    events = stream_export(spark, updates_path, "updates", max_files_per_trigger)
-    if dedup_horizon:
-        return events.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["update_id"])
-    return events.dropDuplicates(["update_id"])
+def _events(spark: SparkSession, updates_path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The feed as a stream without redelivered copies, however late a copy arrives."""
+    return stream_export(spark, updates_path, "updates", max_files_per_trigger).dropDuplicates(["update_id"])
 
 
 # ---- dedup_order_updates ----------------------------------------------------------------
 
 def dedup_order_updates(
     spark: SparkSession, updates_path: str, work_dir: str, max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None, available_now: bool = True, trigger_seconds: int = 60,
+    available_now: bool = True, trigger_seconds: int = 60,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each new event once to ``<work_dir>/events`` (parquet)."""
-    events = _events(spark, updates_path, max_files_per_trigger, dedup_horizon)
+    events = _events(spark, updates_path, max_files_per_trigger)
     writer = events.writeStream.format("parquet").outputMode("append").option("path", f"{work_dir}/events")
     return _start(writer, work_dir, "dedup_order_updates", available_now, trigger_seconds,
                   state_partitions=state_partitions, spark=spark)

@@ -76,3 +76,13 @@ def test_fill_money_nulls_and_date_pattern(spark):
     assert float(fill_money_nulls(df).first().price) == 0.0
     got = _one(spark, D.date_text("t", "dd.MM.yyyy"), [(dt.datetime(2018, 2, 3, 1),), (None,)], "t timestamp_ntz")
     assert got == ["03.02.2018", "N/A"]
+
+
+def test_parse_time_rejects_a_trailing_line_break(spark):
+    got = _one(spark, TM.parse_time("s"), [("2022-01-02 03:04:05\n",), ("2022-01-02 03:04:05",)], "s string")
+    assert got == [None, dt.datetime(2022, 1, 2, 3, 4, 5)]
+
+
+def test_percentages_multiply_first(spark):
+    got = _one(spark, M.percent_or_zero("a", "b"), [(7, 25), (1, 0), (None, 3)], "a long, b long")
+    assert got == [100 * 7 / 25, 0.0, None]

@@ -6,7 +6,9 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordersight.operators.ranking import page
 from ordersight.plans import jobs
 from tests.golden import write_golden
 
@@ -88,11 +90,9 @@ def test_top_report_and_scorecard(spark, golden_dir):
     assert card["RJ"].avg_delivery_days == -1.0 and card["AM"].avg_delivery_days is None
 
 
-def test_deep_pages_match_shallow_pages(spark, sf_dir):
-    from ordersight.operators.ranking import page
-    from ordersight.plans.reports import sales_rank
-
-    summary = jobs.sales_summary(spark, sf_dir)
-    shallow = [tuple(r) for r in page(summary, sales_rank(), 7, 50).collect()]
-    deep = [tuple(r) for r in page(summary, sales_rank(), 7, 50, deep_from=10).collect()]
-    assert deep == shallow and [r[0] for r in deep] == list(range(301, 351))
+def test_deep_pages_follow_the_order(spark):
+    rows = spark.range(100_020).select((-F.col("id")).alias("key"))
+    for number in (1, 10_001, 10_002, 10_003):
+        start = 10 * (number - 1)
+        found = [tuple(r) for r in page(rows, [F.col("key").desc()], number, 10).collect()]
+        assert found == [(n + 1, -n) for n in range(start, min(start + 10, 100_020))]

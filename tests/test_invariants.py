@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import types as T
 
+from ordersight.operators.quality import contract_violations
 from ordersight.plans import datasets, jobs
 from ordersight.sources.exports import OrderExports
 from tests.helpers import norm_rows
@@ -52,3 +54,14 @@ def test_delivery_counts_are_consistent(spark, sf_dir):
     for r in jobs.delivery_performance(spark, sf_dir).collect():
         assert 0 <= r.total_late <= r.delivered_count
         assert r.total_orders > 0 and 0 <= r.percent_pending <= 100 and 0 <= r.percent_late <= 100
+
+
+def test_contract_violations_counts_bad_values(spark):
+    # Made-up rows that break the contract: a NULL, a NaN, an infinite and a negative number.
+    contract = [("name", T.StringType(), True), ("share", T.DoubleType(), False), ("orders", T.LongType(), True)]
+    rows = spark.createDataFrame(
+        [("a", 1.0, 1), (None, float("nan"), -1), ("c", float("inf"), None), ("d", None, -2)],
+        "name string, share double, orders long",
+    )
+    found = {r.column_name: (r.null_violations, r.type_violations) for r in contract_violations(rows, "t", contract).collect()}
+    assert found == {"name": (1, 0), "share": (0, 2), "orders": (1, 2)}

@@ -68,6 +68,18 @@ def test_forecast_tracks_held_out_months(spark, sf_dir):
     assert abs(predicted - actual) < abs(flat - actual)
 
 
+def test_forecast_continues_pure_growth_and_keeps_every_region(spark):
+    # Made-up sales that grow by 2 % a month, and a region that stopped selling.
+    months = spark.range(36).withColumn("month", F.expr("add_months(date'2021-01-01', int(id))"))
+    steady = months.select(F.lit("A").alias("region"), "month", F.expr("1000 * pow(1.02, id)").alias("total_sales"))
+    ended = months.where("id < 12").select(F.lit("B").alias("region"), "month", F.lit(0.0).alias("total_sales"))
+    rows = models.monthly_sales_forecast(steady.unionByName(ended), 12).collect()
+    assert {r.region for r in rows} == {"A", "B"}
+    for r in rows:
+        expected = 1000 * 1.02 ** (35 + r.months_ahead) if r.region == "A" else 0
+        assert r.forecast_sales == pytest.approx(expected, rel=0.02)
+
+
 def test_repeat_purchase_model_scores_only_later_first_buyers(spark, sf_dir):
     scored = jobs.repeat_purchase_model(spark, sf_dir)
     rows = scored.collect()
