@@ -35,12 +35,14 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
 WORD = r"[a-z0-9]+(?:[.+-][a-z0-9]+)*"
+#: Words that say nothing about a text; vectors leave them out.
+STOP_WORDS = tuple("a an and any are as at by for from in is it of on or that the this to under use with without".split())
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 
 def template_weights(templates: Sequence[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[str, float]]:
     """The unit vector of each template and the inverse document frequency of each word."""
-    words = [re.findall(WORD, text.lower()) for _, text in templates]
+    words = [[w for w in re.findall(WORD, text.lower()) if w not in STOP_WORDS] for _, text in templates]
     frequency = {w: math.log((1 + len(words)) / (1 + sum(w in other for other in words))) + 1 for w in set(sum(words, []))}
     vectors = []
     for found in words:
@@ -51,11 +53,14 @@ def template_weights(templates: Sequence[tuple[str, str]]) -> tuple[list[dict[st
 
 
 def key_words(vectors: list[dict[str, float]], threshold: float) -> list[str]:
-    """Words of which a passage must have one for a cosine of ``threshold`` with any template; long words first, as they are rare."""
+    """Words of which a passage must have one for a cosine of ``threshold`` with any template.
+
+    Long words come first, as they are rare, and numbers last.
+    """
     keys = set()
     for vector in vectors:
         rest = dict(vector)
-        for word in sorted(vector, key=lambda w: (-len(w), w)):
+        for word in sorted(vector, key=lambda w: (w[0].isdigit(), -len(w), w)):
             if math.sqrt(sum(x * x for x in rest.values())) < threshold:
                 break
             keys.add(word)
@@ -85,6 +90,7 @@ def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], thre
         .select("path", F.posexplode(F.array_union(lines, paragraphs)).alias("at", "passage"))
         .where(F.col("passage").rlike(keys))
         .select("path", "at", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(WORD), F.lit(0))).alias("word"))
+        .where(~F.col("word").isin(*STOP_WORDS))
         .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("times"))
         .join(F.broadcast(known), "word", "left")
         .withColumn("size", F.col("times") * F.coalesce("frequency", F.lit(max(frequency.values()))))
@@ -94,7 +100,7 @@ def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], thre
     return (
         passages.join(F.broadcast(weights), "word")
         .groupBy("path", "at", "template").agg(F.sum(F.col("size") * F.col("weight")).alias("product"))
-        .join(norms, ["path", "at"]).withColumn("likeness", F.col("product") / F.col("norm"))
+        .join(norms, ["path", "at"]).withColumn("likeness", F.round(F.col("product") / F.col("norm"), 9))
         .where(F.col("likeness") >= threshold)
         .join(F.broadcast(names), "template")
         .groupBy("path").agg(F.max(F.struct("likeness", "license")).alias("best"))
