@@ -1,8 +1,8 @@
 """Bounded-memory estimates: distinct counts, quantiles and heavy hitters.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles Greenwald-Khanna
-(``percentile_approx``), both built in and merged across tasks by partial aggregation. Spark
-has no heavy-hitter aggregate, so ``heavy_hitters`` builds a Misra-Gries summary of at most
+(``percentile_approx``), both built in and merged across tasks by partial aggregation. Spark's
+own ``approx_top_k`` may overcount; ``heavy_hitters`` never does. It builds a Misra-Gries summary of at most
 ``counters`` entries in each partition (``mapInPandas`` over Arrow batches), then adds the
 summaries up by key. Each partition's counts undercount by at most its rows / (counters + 1),
 so the merged counts undercount by at most N / (counters + 1) and never overcount.

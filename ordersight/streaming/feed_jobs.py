@@ -9,7 +9,7 @@ again with the same ``work_dir`` resumes from its checkpoint: no event is lost o
 * ``current_order_state`` / ``current_delivery_performance``: a stateful operator keeps each
   order's latest event in the state store and emits (previous, latest) when a newer event
   arrives; the latest events are upserted into a changelog table and the per-region counts
-  are moved by the difference, so a micro-batch costs work proportional to its own events.
+  are moved by the difference. Each micro-batch reads the orders and customers exports again.
 * ``hourly_status_counts``, ``order_status_milestones``, ``late_update_report``: built-in
   streaming aggregations (after dropping redelivered copies) in update mode, upserted by key.
 * ``order_status_transitions``: a stateful operator keeps each order's events and emits the
