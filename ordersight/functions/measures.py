@@ -74,7 +74,7 @@ def round_ratio_half_away(num, den, digits: int) -> Column:
 
 def round_half_away(value, digits: int) -> Column:
     """Round a number half away from zero through a decimal, returning a double."""
-    return F.round(_col(value).cast("decimal(38,10)"), digits).cast("double")
+    return F.round(_col(value).cast("decimal(38,18)"), digits).cast("double")
 
 
 def is_finite(value) -> Column:

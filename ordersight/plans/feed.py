@@ -109,6 +109,28 @@ def order_status_transitions(updates: DataFrame) -> DataFrame:
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def status_periods(histories: DataFrame) -> DataFrame:
+    """Per order: ``periods``, the runs of neighbouring events with one status, oldest first.
+
+    ``histories`` has ``order_id`` and ``events``, an order's distinct events in any order, each with its
+    ``updated_at``, ``update_id`` and ``order_status``. A period ends where the next one begins; the last is open.
+    """
+    ordered = histories.select("order_id", F.array_sort("events").alias("e"))
+    begins = F.filter(F.sequence(F.lit(0), F.size("e") - 1), lambda i: (i == 0) | ~F.get("e", i)["order_status"].eqNullSafe(
+        F.get("e", i - 1)["order_status"]))
+    cut = ordered.select("order_id", "e", begins.alias("at"))
+
+    def period(start, number):
+        after = F.get("at", number + 1)
+        return F.struct(
+            F.get("e", start)["order_status"].alias("order_status"), F.get("e", start)["updated_at"].alias("valid_from"),
+            F.get("e", after)["updated_at"].alias("valid_to"), F.get("e", start)["update_id"].alias("first_update_id"),
+            (F.coalesce(after, F.size("e")) - start).cast("long").alias("events"),
+        )
+
+    return cut.select("order_id", F.transform("at", period).alias("periods"))
+
+
 def late_update_report(updates: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Per UTC day of updated_at: events, events that arrived more than ``lateness_seconds``
     after they happened, the worst lag (whole seconds) and the mean lag."""

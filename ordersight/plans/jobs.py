@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight import schemas
 from ordersight.operators import quality
-from ordersight.plans import datasets, estimates, feed, lines, models, payments, refresh, reports, snapshot
+from ordersight.plans import (
+    datasets, estimates, feed, lines, models, payments, refresh, reports, signups, snapshot,
+)
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
 from ordersight.session import new_run_dir
 from ordersight.sources import sinks
@@ -47,25 +49,19 @@ def _summary_exact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers(_summary_exact(spark, source_dir))
+    return reports.top_customers(sales_summary(spark, source_dir))
 
 
 def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_region(_summary_exact(spark, source_dir))
+    return reports.revenue_by_region(sales_summary(spark, source_dir))
 
 
 def region_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.region_revenue_share(_summary_exact(spark, source_dir))
-
-
-def _delivery_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    x = OrderExports(spark, source_dir)
-    facts = datasets.order_facts_exact(x.orders(), x.customers(), x.payments())
-    return datasets.delivery_counts(facts, ["region"])
+    return reports.region_revenue_share(sales_summary(spark, source_dir))
 
 
 def delivery_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.delivery_scorecard(_delivery_counts(spark, source_dir))
+    return reports.delivery_scorecard(delivery_performance(spark, source_dir))
 
 
 def delivery_listing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +77,7 @@ def sales_by_region(spark: SparkSession, source_dir: str, region: str = "QN") ->
 
 
 def top_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_sales_report(_summary_exact(spark, source_dir))
+    return reports.top_sales_report(sales_summary(spark, source_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,6 +121,15 @@ def monthly_delivery_performance(spark: SparkSession, source_dir: str) -> DataFr
     return snapshot.monthly_delivery_performance(datasets.order_facts_exact(x.orders(), x.customers(), x.payments()))
 
 
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return snapshot.daily_order_backlog(x.orders(), x.customers())
+
+
+def signup_channel_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return signups.signup_channel_value(OrderExports(spark, source_dir).signups(), sales_summary(spark, source_dir))
+
+
 def estimate_accuracy_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     return snapshot.estimate_accuracy_by_region(x.orders(), x.customers())
@@ -207,6 +212,11 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.top_products(x.lines(True), x.orders())
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lines.products_bought_together(x.lines(True), x.orders())
+
+
 def seller_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     return lines.seller_late_rate(x.lines(True), x.orders())
@@ -352,7 +362,7 @@ def current_delivery_performance(spark: SparkSession, source_dir: str) -> DataFr
 def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "order_status_transitions")
-    feed_jobs.order_status_transitions(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
+    feed_jobs.order_status_history(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
     return feed_jobs.read_order_status_transitions(spark, work)
 
 
@@ -377,6 +387,13 @@ def order_status_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_jobs.read_order_status_milestones(spark, work)
 
 
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    work = new_run_dir(spark, "order_status_history")
+    feed_jobs.order_status_history(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
+    return feed_jobs.read_order_status_history(spark, work)
+
+
 def streaming_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "streaming_sales_summary")
@@ -412,6 +429,21 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, source_dir, new_run_dir(spark, "full_refresh"))
 
 
+def refresh_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log of two refreshes in a row."""
+    work = new_run_dir(spark, "refresh_run_log")
+    for _ in range(2):
+        refresh.logged_refresh(spark, source_dir, f"{work}/tables", f"{work}/log")
+    return refresh.read_run_log(spark, f"{work}/log")
+
+
+def dashboard_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the stored tables and answers the dashboard from them."""
+    work = new_run_dir(spark, "dashboard_from_store")
+    refresh.full_refresh(spark, source_dir, work)
+    return refresh.stored_dashboard(spark, work)
+
+
 def warehouse_jdbc_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the three tables into an in-process Derby database (the JDBC driver bundled with
     Spark) and return rows written per table, as read back from the database."""

@@ -18,6 +18,8 @@ from ordersight.operators.ranking import top_k
 from ordersight.operators.ordering import global_position
 from ordersight.plans import datasets
 from ordersight.plans.snapshot import customer_regions, distinct_orders
+from ordersight.session import stored
+
 
 def _zero():
     return F.lit(0).cast("decimal(18,2)")
@@ -164,3 +166,26 @@ def seller_scorecard(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     ranked = global_position(scored, [F.col("revenue").desc(), F.col("seller_id").asc()])
     return ranked
+
+
+def products_bought_together(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every pair of products found in one order, with its lift over chance.
+
+    The lift is the pair's number of orders over the number expected if both products were bought
+    independently. The order's distinct products are written once and joined with themselves by order, so an order
+    with very many products is only one skewed join key, never one group in memory.
+    """
+    baskets = stored(known_lines(lines, orders).select("order_id", "product_id").distinct(), "order-products")
+    n = baskets.select(F.count_distinct("order_id")).scalar()
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_a")
+        .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    counted = pairs.join(sold.toDF("product_a", "orders_a"), "product_a").join(sold.toDF("product_b", "orders_b"), "product_b")
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return counted.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * n / by_chance).alias("lift"))

@@ -2,12 +2,13 @@
 
 Each report is a small plan on top of ``sales_summary``, ``delivery_performance`` or
 ``raw_orders``. Ranked reports break ties by the row key so a position is reproducible, and
-top-k reports never sort the whole table (see ``operators.ranking``).
+top-k reports never sort the whole table (see ``operators.ranking``). They need only the published columns, so
+they work on the tables that a refresh stored as well as on fresh ones: exact cents come back from ``total_sales``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions import display as D
@@ -16,6 +17,12 @@ from ordersight.functions import times as TM
 from ordersight.operators.ranking import page, top_k
 from ordersight.plans.datasets import DELIVERY_PERFORMANCE_COLUMNS, SALES_SUMMARY_COLUMNS
 
+
+def exact_sales() -> Column:
+    """``total_sales`` as the decimal it was summed as."""
+    return F.col("total_sales").cast("decimal(27,2)")
+
+
 def sales_rank() -> list:
     """Biggest spenders first, ties by person id (byte order)."""
     return [F.col("total_sales").desc(), F.col("customer_unique_id").asc()]
@@ -27,26 +34,26 @@ def top_customers(summary: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.col("position").cast("int"), "customer_unique_id", "total_sales")
 
 
-def revenue_by_region_exact(summary_exact: DataFrame) -> DataFrame:
+def revenue_by_region_exact(summary: DataFrame) -> DataFrame:
     """Exact decimal revenue per person's region (non-NULL regions)."""
     return (
-        summary_exact.where(F.col("region").isNotNull())
+        summary.where(F.col("region").isNotNull())
         .groupBy("region")
-        .agg(F.sum("sales_exact").alias("sales_exact"))
+        .agg(F.sum(exact_sales()).alias("sales_exact"))
     )
 
 
-def revenue_by_region(summary_exact: DataFrame) -> DataFrame:
+def revenue_by_region(summary: DataFrame) -> DataFrame:
     """Total paid per region, highest first, ties by region."""
-    by_region = revenue_by_region_exact(summary_exact)
+    by_region = revenue_by_region_exact(summary)
     return by_region.select("region", F.col("sales_exact").cast("double").alias("total_sales")).orderBy(
         F.col("total_sales").desc(), F.col("region").asc()
     )
 
 
-def region_revenue_share(summary_exact: DataFrame) -> DataFrame:
+def region_revenue_share(summary: DataFrame) -> DataFrame:
     """Each region's percent of the revenue of all persons with a region (the pie chart)."""
-    by_region = revenue_by_region_exact(summary_exact)
+    by_region = revenue_by_region_exact(summary)
     # One row per region reaches this window, so the single partition stays small.
     everything = F.sum("sales_exact").over(Window.partitionBy())
     return by_region.select(
@@ -56,19 +63,19 @@ def region_revenue_share(summary_exact: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_sales").desc(), F.col("region").asc())
 
 
-def delivery_scorecard(counts: DataFrame) -> DataFrame:
+def delivery_scorecard(performance: DataFrame) -> DataFrame:
     """Rounded delivery table with traffic-light bands, most delivered first.
 
-    ``counts`` comes from ``datasets.delivery_counts(facts, ["region"])``; rounding is half
-    away from zero on the exact ratios.
+    Percentages are rounded half away from zero on the exact ratios. So are the mean days: the
+    shortest decimal text of a mean that lies on the half is that half.
     """
     late = F.when(F.col("delivered_count") == 0, F.lit(0.0)).otherwise(
         M.round_ratio_half_away(F.col("total_late") * 100, F.col("delivered_count"), 2))
     pending = F.when(F.col("total_orders") == 0, F.lit(0.0)).otherwise(
         M.round_ratio_half_away(F.col("pending_count") * 100, F.col("total_orders"), 2))
-    rounded = counts.select(
+    rounded = performance.select(
         "region", "delivered_count", "pending_count",
-        M.round_ratio_half_away("days_sum", "days_count", 1).alias("avg_delivery_days"),
+        M.round_half_away("avg_delivery_days", 1).alias("avg_delivery_days"),
         late.alias("percent_late"),
         pending.alias("percent_pending"),
     )
@@ -96,13 +103,13 @@ def sales_by_region(summary: DataFrame, region: str) -> DataFrame:
     return summary.where(F.col("region") == F.lit(region)).select(*SALES_SUMMARY_COLUMNS)
 
 
-def top_sales_report(summary_exact: DataFrame, k: int = 20) -> DataFrame:
+def top_sales_report(summary: DataFrame, k: int = 20) -> DataFrame:
     """The web page table: top ``k`` persons by total paid, formatted for display.
 
     Money is rounded half away from zero to cents from the exact values before formatting.
     """
-    top = top_k(summary_exact, sales_rank(), k)
-    cents_total = (F.col("sales_exact") * 100).cast("long")
+    top = top_k(summary, sales_rank(), k)
+    cents_total = (exact_sales() * 100).cast("long")
     avg_cents = M.round_ratio_half_away(cents_total, F.col("total_orders"), 0)
     avg_value = F.when(F.col("total_orders") == 0, F.lit(0)).otherwise(avg_cents).cast("decimal(38,0)") / 100
     return top.select(
@@ -110,7 +117,7 @@ def top_sales_report(summary_exact: DataFrame, k: int = 20) -> DataFrame:
         D.abbreviate("customer_unique_id").alias("customer"),
         D.default_label("region").alias("region"),
         "total_orders",
-        D.money_text(F.col("sales_exact")).alias("total_sales"),
+        D.money_text(exact_sales()).alias("total_sales"),
         D.money_text(avg_value).alias("avg_order_value"),
         D.date_text("last_order_date").alias("last_order_date"),
     ).orderBy("position")
@@ -156,3 +163,27 @@ def json_records(df: DataFrame, fields: list[str], keep: list[str] | None = None
 def sales_summary_json(summary: DataFrame) -> DataFrame:
     """Each summary row as a JSON record of the response contract's fields."""
     return json_records(summary, SALES_SUMMARY_COLUMNS, keep=["customer_unique_id"])
+
+
+def dashboard(raw: DataFrame, summary: DataFrame, performance: DataFrame) -> DataFrame:
+    """The rows of the four dashboard panels in one long table: one row per panel, position and measure.
+
+    The arguments are the three stored tables. ``position`` counts a panel's rows from 1 in its own order.
+    """
+    def panel(name: str, rows: DataFrame, label: str, measures: list[str], order: list | None = None) -> DataFrame:
+        # Months, regions or ten persons: few rows reach the window.
+        position = F.row_number().over(Window.orderBy(*order)) if order else F.col("position")
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return rows.select(
+            F.lit(name).alias("panel"), position.cast("long").alias("position"), F.col(label).cast("string").alias("label"),
+            values.alias("values"),
+        ).select("panel", "position", "label", F.inline("values"))
+
+    by_revenue = [F.col("total_sales").desc(), F.col("region").asc()]
+    delivery = ["delivered_count", "pending_count", "avg_delivery_days", "percent_late", "percent_pending"]
+    return (
+        panel("sales_trend", monthly_sales_trend(raw), "time", ["total_sales"], [F.col("time").asc()])
+        .unionByName(panel("top_customers", top_customers(summary), "customer_unique_id", ["total_sales"]))
+        .unionByName(panel("region_revenue", revenue_by_region(summary), "region", ["total_sales"], by_revenue))
+        .unionByName(panel("delivery", delivery_scorecard(performance), "region", delivery))
+    )

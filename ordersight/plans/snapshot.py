@@ -73,6 +73,26 @@ def pending_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return o.where(pending).select("order_id", "region", "order_status", "order_purchase_timestamp")
 
 
+def daily_order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders purchased, delivered and still open per region and day with a purchase or delivery.
+
+    Counts orders with a purchase time and a region that are delivered or pending; canceled orders
+    without delivery never were a backlog.
+    """
+    o = orders_with_region(orders, customers)
+    purchased, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    o = o.where(purchased.isNotNull() & F.col("region").isNotNull()).where(
+        delivered.isNotNull() | (M.flag_pending(delivered, F.col("order_status")) == 1))
+    moves = o.select("region", F.inline(F.array(
+        F.struct(F.to_date(purchased).alias("day"), F.lit(1).alias("bought"), F.lit(0).alias("arrived")),
+        F.struct(F.to_date(delivered).alias("day"), F.lit(0).alias("bought"), F.lit(1).alias("arrived")),
+    ))).where(F.col("day").isNotNull())
+    daily = moves.groupBy("region", "day").agg(F.sum("bought").alias("purchased"), F.sum("arrived").alias("delivered"))
+    # One row per day reaches this window, however many orders a region has.
+    so_far = Window.partitionBy("region").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("open_orders", F.sum(F.col("purchased") - F.col("delivered")).over(so_far))
+
+
 def monthly_delivery_performance(facts_exact: DataFrame) -> DataFrame:
     """Delivery performance per (region, purchase month), by the per-region rules."""
     dated = facts_exact.where(F.col("order_purchase_timestamp").isNotNull()).withColumn(

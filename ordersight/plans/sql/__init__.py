@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
 Each file computes one query over the raw export tables registered under their own names
-(shop_orders, shop_customers, order_lines, order_payments, order_updates). Stored order is the
+(shop_orders, shop_customers, order_lines, order_payments, order_updates, shop_signups). Stored order is the
 scan order, taken with ``row_number() OVER ()``. The test suite runs these in DuckDB and
 compares the results with the Spark plans.
 """

@@ -45,6 +45,12 @@ PAYMENTS_COLUMNS = {
     "payment_installments": T.IntegerType(),
     "payment_value": MONEY,
 }
+SIGNUPS_COLUMNS = {
+    "customer_unique_id": T.StringType(),
+    "signup_channel": T.StringType(),
+    "signup_device": T.StringType(),
+    "signed_up_at": T.StringType(),
+}
 UPDATES_COLUMNS = {
     "update_id": T.LongType(),
     "order_id": T.StringType(),

@@ -1,4 +1,4 @@
-"""Readers for the five order exports.
+"""Readers for the order exports.
 
 Each export is read by column name and given its declared type; a value that does not fit the
 type becomes NULL instead of failing the read. On request a reader adds ``_stored_order``, the
@@ -25,6 +25,7 @@ DEFAULT_NAMES = {
     "lines": "order_lines",
     "payments": "order_payments",
     "updates": "order_updates",
+    "signups": "shop_signups",
 }
 
 DECLARED = {
@@ -33,6 +34,7 @@ DECLARED = {
     "lines": schemas.LINES_COLUMNS,
     "payments": schemas.PAYMENTS_COLUMNS,
     "updates": schemas.UPDATES_COLUMNS,
+    "signups": schemas.SIGNUPS_COLUMNS,
 }
 
 
@@ -122,6 +124,9 @@ class OrderExports:
     def updates(self, stored_order: bool = False) -> DataFrame:
         return self.read("updates", stored_order)
 
+    def signups(self, stored_order: bool = False) -> DataFrame:
+        return self.read("signups", stored_order)
+
     def require(self, *exports: str) -> None:
         """Fail with ``FileNotFoundError`` unless every named export exists."""
         jvm = self.spark.sparkContext._jvm

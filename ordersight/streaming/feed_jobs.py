@@ -12,14 +12,13 @@ again with the same ``work_dir`` resumes from its checkpoint: no event is lost o
   are moved by the difference. Each micro-batch reads the orders and customers exports again.
 * ``hourly_status_counts``, ``order_status_milestones``, ``late_update_report``: built-in
   streaming aggregations (after dropping redelivered copies) in update mode, upserted by key.
-* ``order_status_transitions``: a stateful operator keeps each order's events and emits the
-  change in transition counts when an event arrives, late ones included.
+* ``order_status_history``: the state store keeps each order's events, and the order's status periods are
+  upserted when an event arrives, late ones included. Transition counts are read from the same table.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -296,58 +295,42 @@ def read_late_update_report(spark: SparkSession, work_dir: str) -> DataFrame:
         (F.col("sum_lag_us").cast("double") / F.col("events") / F.lit(1e6)).alias("mean_lag_seconds"))
 
 
-# ---- order_status_transitions -------------------------------------------------------------
+# ---- status history and transitions -------------------------------------------------------
 
-_TRANSITION_SCHEMA = "from_status string, to_status string, delta long"
-_HISTORY_SCHEMA = "update_ids array<long>, updated_us array<long>, statuses array<string>"
-
-
-def _pair_counts(events: list[tuple]) -> Counter:
-    """(previous status, status) counts of one order's events ordered by time, then id."""
-    statuses = [e[2] for e in sorted(events, key=lambda e: (e[1], e[0]))]
-    return Counter(zip([None, *statuses[:-1]], statuses))
-
-
-def _advance_transitions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one order's events; emit how its (from, to) transition counts change."""
-    before = list(zip(*state.get)) if state.exists else []
-    seen = {e[0] for e in before}
-    after = list(before)
-    for pdf in batches:
-        for event in zip(pdf["update_id"].tolist(), pdf["updated_us"].tolist(), pdf["order_status"].tolist()):
-            if event[0] not in seen:
-                seen.add(event[0])
-                after.append(event)
-    if len(after) == len(before):
-        return
-    state.update(tuple(list(col) for col in zip(*after)))
-    delta = _pair_counts(after)
-    delta.subtract(_pair_counts(before))
-    changed = [(pair, n) for pair, n in delta.items() if n != 0]
-    if not changed:
-        return
-    yield pd.DataFrame({
-        "from_status": [p[0] for p, _ in changed], "to_status": [p[1] for p, _ in changed],
-        "delta": [n for _, n in changed],
-    })
-
-
-def order_status_transitions(
+def order_status_history(
     spark: SparkSession, updates_path: str, work_dir: str, max_files_per_trigger: int | None = None,
     available_now: bool = True, trigger_seconds: int = 60, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append changes of (from, to) transition counts to ``<work_dir>/transition_deltas``."""
-    raw = stream_export(spark, updates_path, "updates", max_files_per_trigger).select(
-        "order_id", "update_id", F.unix_micros("updated_at").alias("updated_us"), "order_status")
-    deltas = raw.groupBy("order_id").applyInPandasWithState(
-        _advance_transitions, _TRANSITION_SCHEMA, _HISTORY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.format("parquet").outputMode("append").option(
-        "path", f"{work_dir}/transition_deltas")
-    return _start(writer, work_dir, "order_status_transitions", available_now, trigger_seconds,
+    """Keep every order's status periods in ``<work_dir>/status_history``.
+
+    The state holds each order's distinct events. When one arrives, however late, that order's periods are
+    built again and replace its stored ones.
+    """
+    table = ChangelogTable(f"{work_dir}/status_history", ["order_id"], COMPACT_EVERY)
+    events = stream_export(spark, updates_path, "updates", max_files_per_trigger)
+    histories = events.groupBy("order_id").agg(
+        F.collect_set(F.struct("updated_at", "update_id", "order_status")).alias("events"))
+    writer = histories.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: table.write(feed.status_periods(df), batch_id))
+    return _start(writer, work_dir, "order_status_history", available_now, trigger_seconds,
                   state_partitions=state_partitions, spark=spark)
 
 
+def read_order_status_history(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row per order and period, from the history table."""
+    table = ChangelogTable(f"{work_dir}/status_history", ["order_id"]).current(spark)
+    return table.select("order_id", F.inline("periods"))
+
+
 def read_order_status_transitions(spark: SparkSession, work_dir: str) -> DataFrame:
-    deltas = spark.read.schema(_TRANSITION_SCHEMA).parquet(f"{work_dir}/transition_deltas")
-    agg = deltas.groupBy("from_status", "to_status").agg(F.sum("delta").alias("transitions"))
-    return agg.where(F.col("transitions") != 0)
+    """Counts of (previous status, status) between consecutive events, from the history table.
+
+    A period's first event follows the status of the period before; its other events repeat its own.
+    """
+    table = ChangelogTable(f"{work_dir}/status_history", ["order_id"]).current(spark)
+    steps = table.select(F.inline(F.transform("periods", lambda p, i: F.struct(
+        F.get("periods", i - 1)["order_status"].alias("before"), p["order_status"].alias("to_status"), p["events"].alias("events")))))
+    pairs = steps.select("to_status", F.inline(F.array(
+        F.struct(F.col("before").alias("from_status"), F.lit(1).cast("long").alias("n")),
+        F.struct(F.col("to_status").alias("from_status"), (F.col("events") - 1).alias("n")))))
+    return pairs.where("n > 0").groupBy("from_status", "to_status").agg(F.sum("n").alias("transitions"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-EXPORT_TABLES = ["shop_orders", "shop_customers", "order_lines", "order_payments", "order_updates"]
+EXPORT_TABLES = ["shop_orders", "shop_customers", "order_lines", "order_payments", "order_updates", "shop_signups"]
 
 
 def normalize(v):

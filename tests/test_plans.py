@@ -18,7 +18,7 @@ BATCH_QUERIES = [
     "seller_late_rate", "freight_share_by_region", "payment_reconciliation", "order_fanout_profile",
     "duplicate_rows_report", "input_quality_report", "orphan_rows_report", "contract_violations",
     "order_state_changes", "stale_shipments", "approx_distinct_buyers_by_region", "approx_monthly_distinct_buyers",
-    "approx_delivery_days_quantiles", "region_normalized_delivery_performance",
+    "approx_delivery_days_quantiles", "daily_order_backlog", "signup_channel_value", "region_normalized_delivery_performance",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 

@@ -13,6 +13,7 @@ import pytest
 from ordersight.plans import datasets, jobs, refresh, reports
 from ordersight.sources import sinks
 from ordersight.sources.exports import OrderExports
+from ordersight.sources.warehouse import read_stored
 from tests.helpers import norm_rows
 
 
@@ -113,3 +114,44 @@ def test_csv_stored_order_across_splits(spark, data_root):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == frame["order_id"].tolist()
+
+
+def test_stored_tables_serve_every_report(spark, sf_dir):
+    work = tempfile.mkdtemp(prefix="stored-")
+    refresh.full_refresh(spark, sf_dir, work)
+    raw, summary, performance = [read_stored(spark, work, name) for name in refresh.TABLES]
+    for stored, fresh in [
+        (reports.monthly_sales_trend(raw), jobs.monthly_sales_trend),
+        (reports.top_customers(summary), jobs.top_customers),
+        (reports.revenue_by_region(summary), jobs.revenue_by_region),
+        (reports.region_revenue_share(summary), jobs.region_revenue_share),
+        (reports.delivery_scorecard(performance), jobs.delivery_scorecard),
+        (reports.delivery_listing(performance), jobs.delivery_listing),
+        (reports.sales_summary_page(summary, 3, 20), lambda s, d: jobs.sales_summary_page(s, d, 3, 20)),
+        (reports.sales_by_region(summary, "QN"), jobs.sales_by_region),
+        (reports.top_sales_report(summary), jobs.top_sales_report),
+    ]:
+        assert stored.collect() == fresh(spark, sf_dir).collect()
+    panels = refresh.stored_dashboard(spark, work).collect()
+    trend = [(r.position, r.label, r.value) for r in panels if r.panel == "sales_trend"]
+    want = jobs.monthly_sales_trend(spark, sf_dir).collect()
+    assert sorted(trend) == [(n, str(r.time), r.total_sales) for n, r in enumerate(want, 1)]
+    card = {(r.position, r.label, r.measure): r.value for r in panels if r.panel == "delivery"}
+    for r in jobs.delivery_scorecard(spark, sf_dir).collect():
+        for measure in ("delivered_count", "pending_count", "avg_delivery_days", "percent_late", "percent_pending"):
+            assert card.pop((r.position, r.region, measure)) == r[measure]
+    assert not card
+
+
+def test_run_log_keeps_earlier_runs(spark, data_root):
+    work = tempfile.mkdtemp(prefix="runs-")
+    folder = f"{data_root}/sf0.001"
+    first = refresh.logged_refresh(spark, folder, f"{work}/tables", f"{work}/log").collect()
+    refresh.logged_refresh(spark, folder, f"{work}/tables", f"{work}/log")
+    log = refresh.read_run_log(spark, f"{work}/log").orderBy("run_number", "started_at").collect()
+    assert [r.run_number for r in log] == [1, 1, 1, 2, 2, 2]
+    assert sorted(log[:3]) == sorted(first) and {r.table_name for r in log[3:]} == set(refresh.TABLES)
+    assert len({r.started_at for r in log}) == 2 and log[0].started_at < log[3].started_at
+    assert all(r.run_seconds >= 0 for r in log)
+    assert [r.row_count for r in sorted(log[:3], key=lambda r: r.table_name)] == [
+        r.row_count for r in sorted(log[3:], key=lambda r: r.table_name)]

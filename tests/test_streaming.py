@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordersight.plans import feed
+from ordersight.plans.sql import load
 from ordersight.sources.exports import OrderExports
 from ordersight.streaming import feed_jobs
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duckdb_rows
 
 
 def _split_feed(source: str, folder: str, parts: int) -> list[str]:
@@ -74,7 +75,7 @@ def test_current_state_and_regions_restart(spark, sf_dir, staged):
     (feed_jobs.hourly_status_counts, feed_jobs.read_hourly_status_counts, feed.hourly_status_counts),
     (feed_jobs.order_status_milestones, feed_jobs.read_order_status_milestones, feed.order_status_milestones),
     (feed_jobs.late_update_report, feed_jobs.read_late_update_report, feed.late_update_report),
-    (feed_jobs.order_status_transitions, feed_jobs.read_order_status_transitions, feed.order_status_transitions),
+    (feed_jobs.order_status_history, feed_jobs.read_order_status_transitions, feed.order_status_transitions),
 ])
 def test_aggregate_restart(spark, sf_dir, staged, job, reader, batch):
     work = _run_in_two_stops(spark, staged, job)
@@ -82,6 +83,11 @@ def test_aggregate_restart(spark, sf_dir, staged, job, reader, batch):
     assert_same_rows(reader(spark, work).select(*want.columns), *_cols(want))
 
 
+def test_status_history_restart(spark, sf_dir, staged):
+    work = _run_in_two_stops(spark, staged, feed_jobs.order_status_history)
+    assert_same_rows(feed_jobs.read_order_status_history(spark, work), *duckdb_rows(sf_dir, load("order_status_history")))
+
+
 def test_streaming_sales_summary_restart(spark, sf_dir):
     from ordersight.plans import datasets
     from ordersight.streaming import sales_jobs

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", {ckpt!r}).getOrCreate())
 from ordersight.plans import jobs
-for name in ("approx_top_sellers", "order_status_transitions", "current_delivery_performance"):
+for name in ("approx_top_sellers", "current_delivery_performance"):
     assert getattr(jobs, name)(spark, {data!r}).count() > 0, name
 spark.stop()
 print("fine")
