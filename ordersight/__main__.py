@@ -25,7 +25,7 @@ FEED_STREAMS = {
     "hourly_status_counts": feed_jobs.hourly_status_counts,
     "order_status_milestones": feed_jobs.order_status_milestones,
     "late_update_report": feed_jobs.late_update_report,
-    "order_status_transitions": feed_jobs.order_status_transitions,
+    "order_status_history": feed_jobs.order_status_history,
 }
 
 

@@ -20,7 +20,9 @@ from ordersight.functions import measures as M
 from ordersight.functions import times as TM
 from ordersight.operators.dedup import keep_first, one_per_key
 from ordersight.operators.joins import left_join_nonnull
-from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS
+from ordersight.schemas import (
+    CUSTOMERS_COLUMNS, LINE_TIME_COLUMNS, LINES_COLUMNS, ORDER_TIME_COLUMNS, ORDERS_COLUMNS, PAYMENTS_COLUMNS,
+)
 from ordersight.sources.exports import STORED_ORDER
 
 RAW_ORDERS_COLUMNS = [
@@ -92,8 +94,19 @@ def raw_orders(orders: DataFrame, customers: DataFrame, lines: DataFrame, paymen
     larger than the output. Time text is parsed and NULL money becomes 0. A payment appears
     once per distinct item number of its order.
 
-    ``lines`` and ``payments`` need ``_stored_order``.
+    ``lines`` and ``payments`` need ``_stored_order``. Columns that are not declared for an export follow that
+    export's own; one whose name is taken gets the export's name in front.
     """
+    columns, exports = [], []
+    for name, df, declared in (
+        ("orders", orders, ORDERS_COLUMNS), ("customers", customers, CUSTOMERS_COLUMNS),
+        ("lines", lines, LINES_COLUMNS), ("payments", payments, PAYMENTS_COLUMNS),
+    ):
+        taken = {c.lower() for c in [*RAW_ORDERS_COLUMNS, *columns]}
+        extra = {c: f"{name}_{c}" if c.lower() in taken else c for c in df.columns if c not in declared and c != STORED_ORDER}
+        columns += [c for c in declared if c not in columns] + list(extra.values())
+        exports.append(df.withColumnsRenamed(extra))
+    orders, customers, lines, payments = exports
     cust = one_per_key(customers, ["customer_id"])
     with_customer = left_join_nonnull(orders, cust, "customer_id")
     per_order = one_per_key(with_customer, ["order_id"])
@@ -108,7 +121,7 @@ def raw_orders(orders: DataFrame, customers: DataFrame, lines: DataFrame, paymen
             TM.parse_time(c).alias(c) if c in ORDER_TIME_COLUMNS or c in LINE_TIME_COLUMNS
             else F.coalesce(F.col(c), zero).alias(c) if c in ("price", "freight_value", "payment_value")
             else F.col(c)
-            for c in RAW_ORDERS_COLUMNS
+            for c in columns
         ]
     )
 

@@ -30,6 +30,13 @@ def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return datasets.raw_orders(x.orders(), x.customers(), x.lines(True), x.payments(True))
 
 
+def import_csv_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``raw_orders`` from headed CSV exports, with every further column that they have."""
+    x = OrderExports(spark, source_dir, fmt="csv", keep_extra=True, multi_line=True)
+    x.require("orders", "customers", "lines", "payments")
+    return datasets.raw_orders(x.orders(), x.customers(), x.lines(True), x.payments(True))
+
+
 def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     return datasets.order_facts(x.orders(), x.customers(), x.payments())

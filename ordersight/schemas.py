@@ -2,7 +2,7 @@
 
 The exports store every value as text except the order lines' and payments' numbers; the
 declared types below are applied by column name, never by position, so a reordered or widened
-export still reads correctly. Columns not listed pass through unchanged.
+export still reads correctly. Columns not listed are left out unless a reader asks for them.
 """
 
 from __future__ import annotations

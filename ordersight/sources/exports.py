@@ -53,7 +53,9 @@ def _stored_order_column(fmt: str) -> Column:
     )
 
 
-def _typed(df: DataFrame, name: str, dtype: T.DataType) -> Column:
+def _typed(df: DataFrame, name: str, dtype: T.DataType, fmt: str) -> Column:
+    if fmt == "csv":
+        return F.nullif(F.col(name), F.lit("")).try_cast(dtype).alias(name)
     current = df.schema[name].dataType
     if current == dtype:
         return F.col(name)
@@ -69,22 +71,27 @@ def read_export(
     fmt: str = "parquet",
     stored_order: bool = False,
     keep_extra: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read one export, select its declared columns by name and cast them.
 
     ``fmt`` is ``parquet`` or ``csv`` (headered, all text, empty field = NULL). Missing declared
-    columns raise ``ValueError``. With ``stored_order`` the frame gains ``_stored_order``.
+    columns raise ``ValueError``. With ``keep_extra`` the columns that are not declared follow the others as they
+    are. With ``stored_order`` the frame gains ``_stored_order``.
+
+    Values of a CSV export may hold line breaks only with ``multi_line``, which reads each file in one task. Without it
+    large files are split.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", False)
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", multi_line)
     df = reader.load(path)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    cols = [_typed(df, c, t) for c, t in columns.items()]
+    cols = [_typed(df, c, t, fmt) for c, t in columns.items()]
     if keep_extra:
-        cols += [F.col(c) for c in df.columns if c not in columns]
+        cols += [_typed(df, c, df.schema[c].dataType, fmt) for c in df.columns if c not in columns]
     if stored_order:
         cols.append(_stored_order_column(fmt).alias(STORED_ORDER))
     return df.select(*cols)
@@ -95,19 +102,23 @@ class OrderExports:
     """The exports found in one input folder.
 
     ``location`` holds one file (or folder) per export named ``<stem>.<fmt>``; ``names`` maps
-    the logical export to its stem. Frames are read lazily, once per call.
+    the logical export to its stem. Frames are read lazily, once per call. ``keep_extra`` and
+    ``multi_line`` are those of :func:`read_export`.
     """
 
     spark: SparkSession
     location: str
     fmt: str = "parquet"
     names: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_NAMES))
+    keep_extra: bool = False
+    multi_line: bool = False
 
     def path(self, export: str) -> str:
         return f"{self.location.rstrip('/')}/{self.names[export]}.{self.fmt}"
 
     def read(self, export: str, stored_order: bool = False) -> DataFrame:
-        return read_export(self.spark, self.path(export), DECLARED[export], self.fmt, stored_order)
+        return read_export(
+            self.spark, self.path(export), DECLARED[export], self.fmt, stored_order, self.keep_extra, self.multi_line)
 
     def orders(self, stored_order: bool = False) -> DataFrame:
         return self.read("orders", stored_order)
