@@ -15,7 +15,7 @@ from ordersight.plans import (
     datasets, estimates, feed, lines, models, payments, refresh, reports, signups, snapshot,
 )
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
-from ordersight.session import new_run_dir
+from ordersight.session import new_run_dir, stored
 from ordersight.sources import sinks
 from ordersight.sources.exports import OrderExports
 from ordersight.streaming import feed_jobs, sales_jobs
@@ -468,7 +468,8 @@ def warehouse_jdbc_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- learning tasks -------------------------------------------------------------------------
 
 def _features(x: OrderExports) -> DataFrame:
-    return models.order_features(x.orders(), x.customers(), x.lines(True), x.payments())
+    # Training reads the features many times.
+    return stored(models.order_features(x.orders(), x.customers(), x.lines(True), x.payments()), "order-features")
 
 
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -482,7 +483,8 @@ def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.customer_segments(_summary_exact(spark, source_dir), new_run_dir(spark, "customer_segments") + "/model")
+    summary = stored(sales_summary(spark, source_dir), "segment-persons")
+    return models.customer_segments(summary, new_run_dir(spark, "customer_segments") + "/model")
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -491,7 +493,8 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
-    return models.repeat_purchase_model(_features(x), x.customers(), new_run_dir(spark, "repeat_purchase_model") + "/model")
+    features = models.purchase_features(x.orders(), x.customers(), x.lines(True), x.payments())
+    return models.repeat_purchase_model(features, x.customers(), new_run_dir(spark, "repeat_purchase_model") + "/model")
 
 
 # ---- further analyses -----------------------------------------------------------------------

@@ -51,7 +51,7 @@ def test_delivery_days_model_beats_median(spark, features):
 def test_customer_segments(spark, sf_dir):
     seg = jobs.customer_segments(spark, sf_dir)
     rows = seg.collect()
-    assert len({r.customer_unique_id for r in rows}) == len(rows)
+    assert len({r.customer_unique_id for r in rows}) == len(rows) == jobs.sales_summary(spark, sf_dir).count()
     assert {r.segment for r in rows} == {0, 1, 2, 3}
     means = seg.groupBy("segment").agg(F.avg("monetary").alias("m")).orderBy("segment").collect()
     assert [r.m for r in means] == sorted((r.m for r in means), reverse=True)
@@ -86,3 +86,19 @@ def test_repeat_purchase_model_scores_only_later_first_buyers(spark, sf_dir):
     assert rows and len({r.customer_unique_id for r in rows}) == len(rows)
     assert all(0.0 <= r.repeat_probability <= 1.0 and r.label in (0.0, 1.0) for r in rows)
     assert min(r.first_purchase for r in rows).year >= 2023
+
+
+def test_first_purchase_labels(spark):
+    # Made-up orders: a guest account with many, a return after 90 days exactly, one a second later, and a single buyer.
+    orders = [(f"g{n}", "guest", f"2022-03-01 00:{n // 60:02}:{n % 60:02}") for n in range(900)] + [
+        ("a1", "exact", "2022-01-01 00:00:00"), ("a2", "exact", "2022-04-01 00:00:00"),
+        ("b1", "after", "2022-01-01 00:00:00"), ("b2", "after", "2022-04-01 00:00:01"),
+        ("c1", "once", "2022-01-01 00:00:00"),
+    ]
+    features = spark.createDataFrame(orders, "order_id string, person string, at string").select(
+        "order_id", F.col("order_id").alias("customer_id"), F.col("at").cast("timestamp_ntz").alias("order_purchase_timestamp"))
+    customers = spark.createDataFrame([(o, p) for o, p, _ in orders] * 2, "customer_id string, customer_unique_id string")
+    found = models.first_purchases(features, customers, 90)
+    assert {(r.customer_unique_id, r.order_id, r.label) for r in found.collect()} == {
+        ("guest", "g0", 1.0), ("exact", "a1", 1.0), ("after", "b1", 0.0), ("once", "c1", 0.0)}
+    assert "WindowGroupLimit" in found._jdf.queryExecution().executedPlan().toString()
