@@ -113,9 +113,11 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nd
     """A spanning forest of all pairs, one from each side, that differ in ``radius`` bits or fewer."""
     found: list[tuple[np.ndarray, np.ndarray]] = []
     held, rows = 0, max(1, BLOCK // max(1, len(right)))
+    # Of a negative number numpy counts the bits of the absolute value, so the bits are compared unsigned.
+    right_bits = right.view(np.uint64)
     for start in range(0, len(left), rows):
         part = left[start : start + rows]
-        i, j = np.nonzero(np.bitwise_count(part[:, None] ^ right[None, :]) <= radius)
+        i, j = np.nonzero(np.bitwise_count(part.view(np.uint64)[:, None] ^ right_bits[None, :]) <= radius)
         found.append((part[i], right[j]))
         held += len(i)
         if held > 8 * BLOCK:

@@ -119,6 +119,14 @@ def test_close_pairs_keeps_all_links():
     assert all(label[all_[i]] == label[all_[j]] for i, j in zip(*np.nonzero(near)))
 
 
+def test_close_pairs_counts_the_highest_bit():
+    flips = [(63,), (63, 5), (63, 0), (63, 62, 1), (63, 40, 20), (63, 9, 8, 7), (5, 6, 7), (63, 62, 61, 60)]
+    for base in (0, 0x0123456789ABCDEF, 0xFEDCBA9876543210, (1 << 64) - 1):
+        for other in (base ^ sum(1 << bit for bit in bits) for bits in flips):
+            left, right = (np.array([x], np.uint64).view(np.int64) for x in (base, other))
+            assert len(simhash.close_pairs(left, right, 3)[0]) == ((base ^ other).bit_count() <= 3)
+
+
 @pytest.mark.parametrize("strings", [0, 2000])  # all buckets spread over tasks; all sorted in one
 def test_substring_dedup(docs, nothing, strings, monkeypatch):
     monkeypatch.setattr(substring_dedup, "BUCKET_STRINGS", strings)
