@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The tokens of the documents, placed in training sequences."""
-    return packing.pack(docs, jobs.vocabulary())
+    return packing.pack(docs, jobs.vocabulary(), jobs.added_tokens())
 
 
 STAGES = [

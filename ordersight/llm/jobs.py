@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,12 @@ def vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """The vocabulary's tokens that are no merges of bytes, with their ids; ``folder`` as for ``vocabulary``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Grades from the labels: 0 for poor text, 1 for sound but toxic text, 2 for sound and clean text."""
     grade = F.col("quality") + F.col("quality") * (1 - F.col("toxic"))
@@ -49,7 +56,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    pieces = packing.pack(table(spark, folder, "documents"), vocabulary(), room=2048)
+    pieces = packing.pack(table(spark, folder, "documents"), vocabulary(), added_tokens(), room=2048)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -31,11 +31,11 @@ END = np.array([1], "<u4").tobytes()
 BLOCK_TOKENS = 8_000_000
 
 
-def encoding(ranks: str) -> tiktoken.Encoding:
-    """The byte-level encoding of a rank file's text: a token in base64 and its id on every line."""
+def encoding(ranks: str, added: dict[str, int]) -> tiktoken.Encoding:
+    """The byte-level encoding of a rank file's text (a token in base64 and its id on every line) and the ``added`` tokens."""
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding(
-        "ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+        "ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=added
     )
 
 
@@ -90,13 +90,14 @@ def best_fit(lengths: list[int], room: int) -> tuple[list[int], list[int], int]:
     return window, offset, count
 
 
-def pack(docs: DataFrame, ranks: str, room: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, added: dict[str, int], room: int = 2048) -> DataFrame:
     """The tokens of ``docs`` (``doc_id``, ``text``) in sequences of at most ``room`` tokens, one row per piece.
 
-    ``ranks`` is the text of a rank file (see ``encoding``). Returns ``doc_id``, ``start`` (tokens of
+    ``ranks`` is the text of a rank file (see ``encoding``). ``added`` has the ids of strings that are one token wherever
+    a text holds them, such as ``<|endoftext|>``. Returns ``doc_id``, ``start`` (tokens of
     the document before the piece), ``length``, ``ids`` (little-endian 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (place in the sequence, without gaps from 0). Every document ends with token 1; a NULL or empty text is that token
-    alone. Repeated rows are packed as often as they occur. Strings that look like special tokens are ordinary text. An empty table gives no rows.
+    alone. Repeated rows are packed as often as they occur. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     key = docs.schema["doc_id"].dataType
@@ -107,13 +108,13 @@ def pack(docs: DataFrame, ranks: str, room: int = 2048) -> DataFrame:
         return rows.assign(sequence_id=np.array(window, np.int64) + first, offset=offset), first + count
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(shared.value).encode_to_numpy
+        encode = encoding(shared.value, added).encode_to_numpy
         following = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "").astype("<u4").tobytes() + END
+                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + END
                 total = len(ids) // 4
                 pieces += [
                     (doc_id, at, min(room, total - at), ids[4 * at : 4 * (at + room)], total)

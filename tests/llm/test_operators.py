@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ordersight.llm import (
-    exact_dedup, graph, licenses, mixing, packing, page_text, quality, secrets, simhash, substring_dedup, winnowing,
+    exact_dedup, graph, jobs, licenses, mixing, packing, page_text, quality, secrets, simhash, substring_dedup, winnowing,
 )
 
 SCHEMA = "doc_id long, text string, source string, _id string, kept int"
@@ -151,7 +151,7 @@ def test_substring_dedup(docs, nothing, strings, monkeypatch):
 
 
 def test_packing_is_a_round_trip(docs, nothing, ranks):
-    pieces = packing.pack(docs, ranks, room=256).orderBy("doc_id", "start").collect()
+    pieces = packing.pack(docs, ranks, jobs.added_tokens(), room=256).orderBy("doc_id", "start").collect()
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, text, *_ in ROWS:
         own = [p for p in pieces if p.doc_id == i]
@@ -163,7 +163,17 @@ def test_packing_is_a_round_trip(docs, nothing, ranks):
         own = sorted((p.offset, p.length) for p in pieces if p.sequence_id == sequence)
         assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))]
         assert sum(n for _, n in own) <= 256
-    assert packing.pack(nothing, ranks).count() == 0
+    assert packing.pack(nothing, ranks, jobs.added_tokens()).count() == 0
+
+
+def test_added_tokens_inside_texts(spark, ranks):
+    mark = "<|endoftext|>"
+    texts = [mark, f"one{mark}two", f"one  {mark}  two\n{mark}{mark} ", f"it's {mark[:-1]} {mark.upper()} 'll{mark}'ll"]
+    encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in packing.pack(docs, ranks, jobs.added_tokens()).collect()}
+    assert found == {n: encoder.encode(t, add_special_tokens=False).ids + [1] for n, t in enumerate(texts)}
+    assert found[0] == [50256, 1]
 
 
 def test_best_fit_takes_the_tightest_window():
