@@ -12,8 +12,8 @@ windows always have equal minimisers. The steps:
 5. A document loses every word that a window covers which an earlier document has too.
 
 Windows are compared word by word, not by hash. A passage that very many documents share can
-put very many strings into one bucket, as its surroundings differ. Such a bucket is not gathered in one task:
-its windows travel one by one and are aggregated before and after the shuffle.
+put very many strings into one bucket, as its surroundings differ. Where a line repeats over and over, a few strings
+hold very many windows. Such a bucket is not gathered in one task: its windows travel one by one and are aggregated before and after the shuffle.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ cloudpickle.register_pickle_by_value(common)
 GRAM = 8
 #: Distinct strings that one task sorts as a bucket.
 BUCKET_STRINGS = 2000
+#: Windows that one task sorts as a bucket, about 0.5 KB each.
+BUCKET_WINDOWS = 100_000
 #: Stands for a NULL id: after all others.
 LAST = (1 << 63) - 1
 
@@ -97,9 +99,10 @@ def pack_strings(carriers: DataFrame, window: int) -> DataFrame:
                 yield pd.DataFrame({
                     "id": id_, "text_hash": text_hash, "start": [r["start"] for r in runs], "minimiser": [r["minimiser"] for r in runs],
                     "packed": [b" ".join(words[r["start"] : r["start"] + r["size"] + window - 1]) for r in runs],
+                    "windows": [r["size"] for r in runs],
                 })
 
-    return carriers.mapInPandas(cut, "id long, text_hash long, start int, minimiser long, packed binary")
+    return carriers.mapInPandas(cut, "id long, text_hash long, start int, minimiser long, packed binary, windows int")
 
 
 def windows_of(packed: bytes, window: int) -> list[bytes]:
@@ -128,13 +131,16 @@ def sort_buckets(strings: DataFrame, window: int) -> DataFrame:
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch[["minimiser", "string", "packed", "low"]].itertuples(index=False, name=None))
         out: tuple[list, list] = ([], [])
+        held = 0
         for _, bucket in groupby(rows, key=lambda row: row[0]):
             bucket = list(bucket)
             out[0].extend(row[1] for row in bucket)
-            out[1].extend(firsts(bucket))
-            if len(out[0]) >= BUCKET_STRINGS:
+            found = firsts(bucket)
+            out[1].extend(found)
+            held += sum(map(len, found))
+            if len(out[0]) >= BUCKET_STRINGS or held >= BUCKET_WINDOWS:
                 yield pd.DataFrame({"string": out[0], "firsts": out[1]})
-                out = ([], [])
+                out, held = ([], []), 0
         yield pd.DataFrame({"string": out[0], "firsts": out[1]})
 
     ordered = strings.repartition("minimiser").sortWithinPartitions("minimiser")
@@ -169,10 +175,10 @@ def repeated_windows(docs: DataFrame, runs: DataFrame, window: int) -> tuple[Dat
     carriers = stored(docs.select(*_keys(), "text").join(wanted, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]), "substring-carriers")
     packed = stored(pack_strings(carriers, window).withColumn("string", F.unhex(F.md5("packed"))), "substring-packed")
     strings = stored(
-        packed.groupBy("minimiser", "string", "packed").agg(F.min("id").alias("low")), "substring-strings"
+        packed.groupBy("minimiser", "string", "packed").agg(F.min("id").alias("low"), F.first("windows").alias("windows")), "substring-strings"
     )
-    sizes = strings.groupBy("minimiser").agg(F.count(F.lit(1)).alias("strings"))
-    large = stored(sizes.where(F.col("strings") > BUCKET_STRINGS).select("minimiser"), "substring-large-buckets")
+    sizes = strings.groupBy("minimiser").agg(F.count(F.lit(1)).alias("strings"), F.sum("windows").alias("windows"))
+    large = stored(sizes.where((F.col("strings") > BUCKET_STRINGS) | (F.col("windows") > BUCKET_WINDOWS)).select("minimiser"), "substring-large-buckets")
     firsts = sort_buckets(strings.join(large, "minimiser", "left_anti"), window).unionByName(
         spread_buckets(strings.join(large, "minimiser", "left_semi"), window)
     )

@@ -150,6 +150,24 @@ def test_substring_dedup(docs, nothing, strings, monkeypatch):
     assert substring_dedup.remove_repeats(nothing, window).count() == 0
 
 
+def test_no_task_sorts_many_windows_of_a_repeated_line(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_WINDOWS", 1000, raising=False)
+    sort, largest = substring_dedup.sort_buckets, []
+
+    def watched(strings, window):
+        sizes = {}
+        for row in strings.collect():
+            sizes[row.minimiser] = sizes.get(row.minimiser, 0) + len(substring_dedup.windows_of(row.packed, window))
+        largest.append(max(sizes.values(), default=0))
+        return sort(strings, window)
+
+    monkeypatch.setattr(substring_dedup, "sort_buckets", watched)
+    rows = [(n, "the same line " * (400 - n)) for n in range(6)] + [(n, prose(n, 60)) for n in (10, 10, 11)] + [(12, prose(10, 60))]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_words - r.n_removed for r in found} == {0: 1200, **dict.fromkeys(range(1, 6), 0), 10: 60, 11: 60, 12: 0}
+    assert 0 < largest[0] <= 1000
+
+
 def test_packing_is_a_round_trip(docs, nothing, ranks):
     pieces = packing.pack(docs, ranks, jobs.added_tokens(), room=256).orderBy("doc_id", "start").collect()
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -300,6 +318,23 @@ def test_secrets_on_held_out_findings(spark):
     assert secrets.judge(findings.where("false"), model, words).count() == 0
 
 
+def test_every_candidate_of_a_word_is_found(spark):
+    # Made-up key and checksums without a space between them.
+    values = [hashlib.sha1(str(n).encode()).hexdigest() for n in range(3)]
+    text = 'x {"sum":"%s","api_key":"%s"},"%s" y' % tuple(values)
+    found = secrets.find_candidates(spark.createDataFrame([("a", text)], "path string, text string")).orderBy("part").collect()
+    assert [(r.place, r.part, r.candidate) for r in found] == [(1, n, v) for n, v in enumerate(values)]
+    assert "name:key" in found[1].context and "name:key" not in found[0].context
+
+
+def test_secrets_without_labels_are_unknown(spark):
+    files = spark.createDataFrame([("a", "commit " + "0a" * 20)], "path string, text string")
+    findings = secrets.find_candidates(files)
+    for labelled in (findings.withColumn("secret", F.lit(None).cast("boolean")), findings.withColumn("secret", F.lit(False))):
+        model = secrets.train(labelled, ["commit"])
+        assert [(r.chance, r.secret) for r in secrets.judge(findings, model, ["commit"]).collect()] == [(None, None)]
+
+
 def test_rank_file_has_bytes_and_ids(ranks):
     first = ranks.splitlines()[0].split()
     assert base64.b64decode(first[0]) and first[1].isdigit()
