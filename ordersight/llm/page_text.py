@@ -2,7 +2,8 @@
 
 A site repeats its menus, banners, boxes and footers on page after page. Every element subtree of a
 page is hashed (tags, classes and text), Spark counts on how many pages of its host each subtree
-occurs, and subtrees that recur on many pages are deleted. Two things are settled within the page:
+occurs, and subtrees that recur on many pages are deleted. Pages count once if the text around the subtree is the same, so that
+copies of one article do not make a template of it. Two things are settled within the page:
 elements that say by tag, role or class that they are not content go even on a host with few pages, and where a
 page marks its article, text outside it goes. Headings, paragraphs and other running text inside an article
 are never deleted for recurring, as articles do quote the same sentences.
@@ -33,6 +34,9 @@ INLINE = frozenset(
 )
 #: Running text, which stays inside an article however often it recurs.
 PROSE = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dl dt dd table tbody thead tr td th figure figcaption".split())
+#: Headings and paragraphs: what they are called says nothing about whether they are content.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: The page itself and its main part, which are never a template.
 FRAME = frozenset("html body main article".split())
 #: Elements that hold no content.
@@ -56,23 +60,47 @@ WALLS = frozenset("ul ol dl table td th div section article main body aside nav
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "in_article", "parts", "hash")
+    __slots__ = ("tag", "parent", "content", "in_article", "running", "names", "id", "title", "hidden", "parts", "hash", "weight")
 
     def __init__(self, tag: str, attributes: dict, parent: Element | None):
         names = " ".join(filter(None, map(attributes.get, ("role", "class", "id")))).lower()
         outer = parent.in_article if parent else False
-        self.tag, self.parent, self.hash = tag, parent, 0
+        self.tag, self.parent, self.hash, self.weight = tag, parent, 0, 0
         self.in_article = outer or tag in ("article", "main")
-        self.content = (parent is None or parent.content) and tag not in FURNITURE and (
-            tag in FRAME or not (NAMES.intersection(re.split(r"[^a-z]+", names)) or (tag == "header" and not outer))
-        ) and "hidden" not in attributes
+        self.running = tag in RUNNING or (parent is not None and parent.running and tag in INLINE)
+        self.names = " ".join(filter(None, map(attributes.get, ("role", "class")))).lower()
+        self.id, self.title = (attributes.get("id") or "").lower(), ""
+        self.hidden = "hidden" in attributes or tag in FURNITURE or (tag == "header" and not outer)
+        self.content = True
         self.parts = [tag, names]
 
+    def id_from_title(self) -> bool:
+        """Whether the id repeats the element's first heading, as in ``<section id="related-work"><h2>Related work``.
+
+        An id of listed words only, such as ``comments``, mostly names a part of the layout. Only inside an article
+        does it count as a title, if it is all of the heading.
+        """
+        words, title = re.findall(r"[^\W_]+", self.id), re.findall(r"[^\W_]+", self.title.lower())
+        return set(words) <= set(title) and (not NAMES.issuperset(words) or (self.in_article and words == title))
+
+    def settle(self) -> None:
+        """Sets ``content`` once the whole element and its parent are known."""
+        self.content = self.parent.content and not self.hidden
+        if self.content and not self.running and self.tag not in FRAME and (self.names or self.id):
+            self.content = not NAMES.intersection(re.split(r"[^a-z]+", self.names)) and (
+                not NAMES.intersection(re.split(r"[^a-z]+", self.id)) or self.id_from_title()
+            )
+
     def removable(self) -> bool:
         """Whether the element goes if it recurs on the site."""
         return self.tag not in FRAME and self.tag not in (PROSE if self.in_article else INLINE)
 
 
+def signed(value: int) -> int:
+    """The lower 64 bits of ``value`` as a signed number."""
+    return (value + (1 << 63)) % (1 << 64) - (1 << 63)
+
+
 class Page(HTMLParser):
     """The elements of a page with a hash of each subtree, and its texts in page order.
 
@@ -87,14 +115,20 @@ class Page(HTMLParser):
         self.feed(html or "")
         self.close()
         self.leave(1)
+        for element in self.elements:  # parents come first
+            element.settle()
 
     def leave(self, depth: int) -> None:
         """Ends the open elements from ``depth`` on."""
         while len(self.open) > depth:
             done = self.open.pop()
             done.hash = xxhash.xxh64_intdigest("\0".join(done.parts).encode("utf-8", "replace")) - (1 << 63)
+            if done.tag in HEADINGS:
+                done.title = " ".join(done.title.split())
             done.parts = []
             self.open[-1].parts.append(str(done.hash))
+            if done.title and not self.open[-1].title:
+                self.open[-1].title = done.title
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -120,10 +154,25 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(" ".join(data.split()))
         self.texts.append((self.open[-1], data))
+        for element in reversed(self.open):
+            if element.tag in HEADINGS:
+                element.title += data
+            if element.tag not in INLINE:
+                break
 
-    def subtrees(self) -> list[int]:
-        """The distinct hashes of the elements that go if they recur."""
-        return list({e.hash for e in self.elements if e.removable()})
+    def subtrees(self) -> tuple[list[int], list[int], int]:
+        """The distinct hashes of the elements that go if they recur, a hash of the text around each, and one of all text.
+
+        Only content counts as text. The hashes of texts add up, so that the text around an element is a difference.
+        """
+        for e, text in self.texts:
+            if e is not None and e.content and (words := text.split()):
+                e.weight += xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace"))
+        for e in reversed(self.elements):
+            e.parent.weight += e.weight
+        whole = self.open[0].weight
+        around = {e.hash: whole - e.weight for e in self.elements if e.removable()}
+        return list(around), [signed(rest) for rest in around.values()], signed(whole)
 
     def main_text(self, templates: frozenset[int]) -> str:
         """The text of the article, or of the page if it marks none, without the ``templates``."""
@@ -139,13 +188,20 @@ class Page(HTMLParser):
 def count_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
     """``id``, ``html_hash`` and ``templates`` of the pages that have subtrees which recur on their host.
 
-    ``pages`` has ``id``, ``html_hash``, ``host`` and ``subtrees``. A subtree recurs if it is on ``least_pages`` pages of the host or more, and
-    on a share of ``least_share`` of them or more.
+    ``pages`` has ``id``, ``html_hash``, ``host``, ``subtrees``, ``around`` and ``whole`` (see ``Page.subtrees``). A subtree recurs if it is on
+    ``least_pages`` pages of the host or more, and on a share of ``least_share`` of them or more. Pages with the same text
+    around the subtree count as one, and so do pages with the same text in the host's number of pages.
     """
-    each = pages.where("host != ''").select("id", "html_hash", "host", F.explode("subtrees").alias("subtree"))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    each = pages.where("host != ''").select("id", "html_hash", "host", F.explode(F.arrays_zip("subtrees", "around")).alias("one")).select(
+        "id", "html_hash", "host", F.col("one.subtrees").alias("subtree"), F.col("one.around").alias("around")
+    )
+    sizes = pages.select("host", "whole").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    # Most subtrees are on few pages; a plain count sorts them out before the texts around them are told apart.
+    frequent = each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least_pages)
     recurring = (
-        each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least_pages)
+        each.join(stored(frequent.select("host", "subtree"), "page-frequent"), ["host", "subtree"])
+        .select("host", "subtree", "around").distinct()
+        .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least_pages)
         .join(sizes, "host").where(F.col("found") >= least_share * F.col("pages")).select("host", "subtree")
     )
     return (
@@ -164,15 +220,15 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     keys = [F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("id"), F.xxhash64("url", "html").alias("html_hash")]
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit(""))
 
-    @F.pandas_udf("array<long>")
-    def subtrees(html: pd.Series) -> pd.Series:
-        return pd.Series([Page(h).subtrees() for h in html])
+    @F.pandas_udf("subtrees array<long>, around array<long>, whole long")
+    def subtrees(html: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([Page(h).subtrees() for h in html], columns=["subtrees", "around", "whole"])
 
     @F.pandas_udf("string")
     def main_text(html: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([Page(h).main_text(frozenset(() if t is None else t)) for h, t in zip(html, templates)])
 
-    hashed = stored(pages.select(*keys, host.alias("host"), subtrees("html").alias("subtrees")), "page-subtrees")
+    hashed = stored(pages.select(*keys, host.alias("host"), subtrees("html").alias("found")).select("id", "html_hash", "host", "found.*"), "page-subtrees")
     templates = count_templates(hashed, least_pages, least_share).dropDuplicates(["id", "html_hash"])
     return (
         pages.select("page_id", "url", "html", *keys).join(stored(templates, "page-recurring"), ["id", "html_hash"], "left")

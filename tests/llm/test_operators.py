@@ -289,6 +289,24 @@ def test_page_text(spark):
     assert page_text.extract_text(pages.where("false")).count() == 0
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    # Made-up pages: one article under eight addresses, with and without a marked article, among others with the same box.
+    page = "<html><body><div>Shop now</div>{}</body></html>"
+    bodies = {"a": "<article><div><p>Long read</p></div></article>", "b": "<div><p>Long read</p></div>"}
+    rows = [(f"{site}{n}", f"https://{site}.example/1?view={n}", page.format(body)) for site, body in bodies.items() for n in range(8)]
+    rows += [(f"{site}x{n}", f"https://{site}.example/x{n}", page.format(f"<div><p>Other {n}</p></div>")) for site in bodies for n in range(8)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert found == {r[0]: f"Other {r[0][2:]}" if "x" in r[0] else "Long read" for r in rows}
+
+
+def test_titles_are_not_layout_names():
+    html = (
+        '<article><h2 id="related-work">Related work</h2><p class="notice">one</p><section id="social-history"><h2>2. Social <i>history</i></h2>two'
+        '</section><div id="comments"><h2>3 Comments</h2>first!</div><div class="share">tell</div><section id="advertising"><h3>Advertising</h3>three</section></article>'
+    )
+    assert page_text.Page(html).main_text(frozenset()) == "Related work one 2. Social history two Advertising three"
+
+
 def test_licenses(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Copyright someone\nReleased under the MIT License.\n"), ("a/b/x.py", "no notice"), ("a/b/LICENSE.txt", "nothing here"),
