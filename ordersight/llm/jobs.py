@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import exact_dedup, mixing, packing, page_text, quality, simhash, substring_dedup
+from ordersight.llm import (
+    decontamination, exact_dedup, importance, mixing, packing, page_text, quality, simhash, substring_dedup,
+)
 from ordersight.llm.common import table
 
 
@@ -72,3 +74,18 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.extract_text(table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of the documents drawn towards the distribution of the benchmark texts, with all documents' weights."""
+    found = importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=25, least_words=20)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    found = decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+    )
