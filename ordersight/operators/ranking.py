@@ -28,6 +28,14 @@ def top_k(
     return ranked.select(pos, *ranked.columns)
 
 
+def check_page(page_number: int, page_size: int, max_page_size: int = 100) -> None:
+    """Fails unless the page number is 1 or more and the size between 1 and ``max_page_size``."""
+    if not isinstance(page_number, int) or page_number < 1:
+        raise ValueError(f"page must be an integer of at least 1, got {page_number!r}")
+    if not isinstance(page_size, int) or not 1 <= page_size <= max_page_size:
+        raise ValueError(f"page_size must be between 1 and {max_page_size}, got {page_size!r}")
+
+
 def page(
     df: DataFrame, order: Sequence[Column], page_number: int = 1, page_size: int = 10,
     max_page_size: int = 100, position: str = "position",
@@ -36,8 +44,5 @@ def page(
 
     Every page is the same lazy plan; its cost grows with the page's depth.
     """
-    if not isinstance(page_number, int) or page_number < 1:
-        raise ValueError(f"page must be an integer of at least 1, got {page_number!r}")
-    if not isinstance(page_size, int) or not 1 <= page_size <= max_page_size:
-        raise ValueError(f"page_size must be between 1 and {max_page_size}, got {page_size!r}")
+    check_page(page_number, page_size, max_page_size)
     return top_k(df, order, page_size, position, offset=(page_number - 1) * page_size)

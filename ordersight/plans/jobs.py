@@ -451,6 +451,13 @@ def dashboard_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.stored_dashboard(spark, work)
 
 
+def stored_tables_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the stored tables and asks them in SQL whether each seller's buyers come back and live where deliveries are late."""
+    work = new_run_dir(spark, "stored_tables_sql")
+    refresh.full_refresh(spark, source_dir, work)
+    return refresh.ask(spark, work, refresh.SELLER_LOYALTY)
+
+
 def warehouse_jdbc_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the three tables into an in-process Derby database (the JDBC driver bundled with
     Spark) and return rows written per table, as read back from the database."""

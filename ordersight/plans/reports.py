@@ -8,13 +8,17 @@ they work on the tables that a refresh stored as well as on fresh ones: exact ce
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions import display as D
 from ordersight.functions import measures as M
 from ordersight.functions import times as TM
-from ordersight.operators.ranking import page, top_k
+from ordersight.operators.ordering import global_position
+from ordersight.operators.ranking import check_page, page, top_k
 from ordersight.plans.datasets import DELIVERY_PERFORMANCE_COLUMNS, SALES_SUMMARY_COLUMNS
 
 
@@ -98,6 +102,30 @@ def sales_summary_page(summary: DataFrame, page_number: int = 1, page_size: int
     return rows.select(F.col("position").cast("long"), *SALES_SUMMARY_COLUMNS)
 
 
+#: The number of a block of ranked rows, as text, by which the ranked summary is stored.
+BLOCK = "block"
+#: Rows in a block.
+BLOCK_ROWS = 100_000
+
+
+def ranked_summary(summary: DataFrame) -> DataFrame:
+    """The whole summary with each row's ``position``, biggest spenders first, and its ``block``."""
+    ranked = global_position(summary.select(*SALES_SUMMARY_COLUMNS), sales_rank())
+    return ranked.withColumn(BLOCK, F.floor((F.col("position") - 1) / BLOCK_ROWS).cast("string"))
+
+
+def ranked_page(read_block: Callable[[str], DataFrame], page_number: int = 1, page_size: int = 10) -> DataFrame:
+    """The page that :func:`sales_summary_page` returns, from a stored :func:`ranked_summary`.
+
+    ``read_block`` returns the rows of a block. A page lies in one block or two, whatever its depth.
+    """
+    check_page(page_number, page_size)
+    last = page_number * page_size
+    blocks = sorted({(last - page_size) // BLOCK_ROWS, (last - 1) // BLOCK_ROWS})
+    rows = reduce(DataFrame.unionByName, [read_block(str(block)) for block in blocks])
+    return rows.where(F.col("position").between(last - page_size + 1, last)).select("position", *SALES_SUMMARY_COLUMNS).orderBy("position")
+
+
 def sales_by_region(summary: DataFrame, region: str) -> DataFrame:
     """Summary rows whose region equals ``region`` exactly (case and spaces count)."""
     return summary.where(F.col("region") == F.lit(region)).select(*SALES_SUMMARY_COLUMNS)

@@ -1,22 +1,18 @@
-"""Reading the stored tables back for reports: parquet folders, catalog tables or JDBC."""
+"""Reading the derived tables back from a SQL database."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_stored(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """A table written by the refresh job into ``output_dir``."""
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/{table}")
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               push_down_predicate: bool = True) -> DataFrame:
-    """A table from a SQL database. Zone-less database timestamps stay zone-less
+    """A table from a SQL database, with column names in lower case. Zone-less database timestamps stay zone-less
     (``preferTimestampNTZ``); turn predicate push-down off for databases that cannot compare
     the stored string type."""
-    return (
+    table = (
         spark.read.option("preferTimestampNTZ", "true")
         .option("pushDownPredicate", str(push_down_predicate).lower())
         .jdbc(url, table, properties=properties or {})
     )
+    return table.toDF(*[c.lower() for c in table.columns])

@@ -9,12 +9,15 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ordersight.plans import datasets, jobs, refresh, reports
+from ordersight.plans.sql import load
 from ordersight.sources import sinks
 from ordersight.sources.exports import OrderExports
-from ordersight.sources.warehouse import read_stored
-from tests.helpers import norm_rows
+from ordersight.sources.runs import RunStore
+from ordersight.sources.warehouse import read_jdbc
+from tests.helpers import assert_same_rows, duckdb_rows, norm_rows
 
 
 def _rows(df):
@@ -23,13 +26,14 @@ def _rows(df):
 
 def test_refresh_twice_gives_identical_tables(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="refresh-")
+    store = RunStore(spark, out)
     first = {r.table_name: r.row_count for r in refresh.full_refresh(spark, sf_dir, out).collect()}
-    tables = {t: _rows(spark.read.parquet(f"{out}/{t}")) for t in refresh.TABLES}
+    tables = {t: _rows(store.read(t)) for t in refresh.TABLES}
     second = {r.table_name: r.row_count for r in refresh.full_refresh(spark, sf_dir, out).collect()}
     assert first == second
     assert list(first) == refresh.TABLES
     for t in refresh.TABLES:
-        again = _rows(spark.read.parquet(f"{out}/{t}"))
+        again = _rows(store.read(t))
         assert again == tables[t] and len(again) == first[t]
     assert tables["sales_summary"] == _rows(jobs.sales_summary(spark, sf_dir))
 
@@ -90,7 +94,7 @@ def test_command_line_refresh_and_query(spark, sf_dir, capsys):
 
     out = tempfile.mkdtemp(prefix="cli-")
     assert main(["refresh", "--input", sf_dir, "--output", out]) == 0
-    assert sorted(os.listdir(out)) == sorted(refresh.TABLES)
+    assert sorted(os.listdir(os.path.join(out, "run=1"))) == sorted(refresh.TABLES)
     target = os.path.join(out, "scorecard")
     assert main(["query", "delivery_scorecard", "--input", sf_dir, "--output", target, "--format", "json"]) == 0
     assert spark.read.json(target).count() == jobs.delivery_performance(spark, sf_dir).count()
@@ -119,7 +123,7 @@ def test_csv_stored_order_across_splits(spark, data_root):
 def test_stored_tables_serve_every_report(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="stored-")
     refresh.full_refresh(spark, sf_dir, work)
-    raw, summary, performance = [read_stored(spark, work, name) for name in refresh.TABLES]
+    raw, summary, performance = [RunStore(spark, work).read(name) for name in refresh.TABLES]
     for stored, fresh in [
         (reports.monthly_sales_trend(raw), jobs.monthly_sales_trend),
         (reports.top_customers(summary), jobs.top_customers),
@@ -155,3 +159,100 @@ def test_run_log_keeps_earlier_runs(spark, data_root):
     assert all(r.run_seconds >= 0 for r in log)
     assert [r.row_count for r in sorted(log[:3], key=lambda r: r.table_name)] == [
         r.row_count for r in sorted(log[3:], key=lambda r: r.table_name)]
+
+
+def test_readers_never_see_a_run_that_stops(spark, data_root):
+    """A run stopped after its first table changes nothing, and finished runs can be read by number."""
+    folder, out = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="stopped-")
+    store = RunStore(spark, out)
+    with pytest.raises(LookupError):
+        store.read("raw_orders")
+    refresh.full_refresh(spark, folder, out)
+    before = {name: _rows(store.read(name)) for name in refresh.TABLES}
+
+    def stop(name, rows):
+        raise RuntimeError(name)
+
+    with pytest.raises(RuntimeError, match="raw_orders"):
+        refresh.full_refresh(spark, f"{data_root}/odd", out, on_table=stop)
+    assert store.finished() == [1] and {name: _rows(store.read(name)) for name in refresh.TABLES} == before
+    refresh.full_refresh(spark, f"{data_root}/odd", out)
+    assert store.finished() == [1, 3] and _rows(store.read("sales_summary")) == _rows(jobs.sales_summary(spark, f"{data_root}/odd"))
+    assert {name: _rows(store.read(name, 1)) for name in refresh.TABLES} == before
+    with pytest.raises(LookupError):
+        store.read("raw_orders", 2)
+
+
+def test_two_runs_that_begin_together_get_different_numbers(spark):
+    store = RunStore(spark, tempfile.mkdtemp(prefix="begin-"))
+    assert [store.begin(), RunStore(spark, store.path).begin(), store.begin()] == [1, 2, 3]
+
+
+def test_verify_finds_a_changed_table(spark, data_root):
+    out = tempfile.mkdtemp(prefix="verify-")
+    refresh.full_refresh(spark, f"{data_root}/odd", out)
+    store = RunStore(spark, out)
+    assert all(r.unchanged and r.rows_written == r.rows_stored for r in store.verify().collect())
+    # Deliberately damaged for the test: one file of the stored summary is gone.
+    files = [os.path.join(top, f) for top, _, names in os.walk(f"{out}/run=1/sales_summary") for f in names if f.endswith(".parquet")]
+    os.remove(max(files, key=os.path.getsize))
+    found = {r.table_name: r for r in store.verify().collect()}
+    assert not found["sales_summary"].unchanged and found["sales_summary"].rows_stored < found["sales_summary"].rows_written
+    assert found["raw_orders"].unchanged and found["delivery_performance"].unchanged
+
+
+def test_region_filter_reads_only_that_regions_files(spark, data_root):
+    folder, out = f"{data_root}/odd", tempfile.mkdtemp(prefix="regions-")
+    refresh.full_refresh(spark, folder, out)
+    summary = jobs.sales_summary(spark, folder)
+    for region in ("QN", "qn", "QN ", "none such"):
+        found = refresh.stored_region_sales(spark, out, region)
+        assert _rows(found) == _rows(reports.sales_by_region(summary, region))
+    found = refresh.stored_region_sales(spark, out, "QN")
+    scan = next(line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line)
+    assert "PartitionFilters: [isnotnull(_stored_part" in scan and "value QN" in scan
+
+
+def test_a_deep_page_reads_one_block(spark, data_root, monkeypatch):
+    folder, out = f"{data_root}/odd", tempfile.mkdtemp(prefix="pages-")
+    monkeypatch.setattr(reports, "BLOCK_ROWS", 100)
+    refresh.full_refresh(spark, folder, out, ranking=True)
+    summary = jobs.sales_summary(spark, folder).cache()
+    last = summary.count() // 30 + 1
+    for page in (1, 4, last, last + 9):
+        want = reports.sales_summary_page(summary, page, 30).collect()
+        assert refresh.stored_sales_page(spark, out, page, 30).collect() == want
+    every = len(spark.read.parquet(f"{out}/run=1/{refresh.RANKING}").inputFiles())
+    deep = refresh.stored_sales_page(spark, out, last, 30)
+    assert "value " in deep._jdf.queryExecution().executedPlan().toString() and every > 5
+    with pytest.raises(ValueError):
+        refresh.stored_sales_page(spark, out, 0, 30)
+
+
+def test_sql_over_the_stored_tables(spark, sf_dir):
+    """The default question in Spark and in DuckDB, and a question of one's own."""
+    out = tempfile.mkdtemp(prefix="sql-")
+    refresh.full_refresh(spark, sf_dir, out)
+    cols, rows = duckdb_rows(sf_dir, load("stored_tables_sql"))
+    assert_same_rows(refresh.ask(spark, out), cols, rows)
+    counts = refresh.ask(spark, out, "SELECT count(*) AS n FROM sales_summary JOIN delivery_performance USING (region)").first()
+    assert 0 < counts.n <= jobs.sales_summary(spark, sf_dir).count()
+
+
+def test_a_failed_load_leaves_the_old_database_table(spark):
+    url = "jdbc:derby:memory:ordersight_swap;create=true"
+    rows = spark.range(5).select(F.col("id").alias("n"))
+    assert sinks.overwrite_jdbc(rows, url, "numbers") == 5
+    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("made to fail")).cast("long")).alias("n"))
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.overwrite_jdbc(failing, url, "numbers")
+    assert read_jdbc(spark, url, "numbers").count() == 5
+    assert sinks.overwrite_jdbc(spark.range(3).select(F.lit("x").alias("other")), url, "numbers", max_connections=1) == 3
+    assert read_jdbc(spark, url, "numbers").columns == ["other"]
+
+
+def test_dashboard_from_a_database(spark, data_root):
+    folder, url, out = f"{data_root}/sf0.001", "jdbc:derby:memory:ordersight_panels;create=true", tempfile.mkdtemp(prefix="panels-")
+    refresh.warehouse_jdbc_load(spark, folder, url)
+    refresh.full_refresh(spark, folder, out)
+    assert _rows(refresh.database_dashboard(spark, url, push_down_predicate=False)) == _rows(refresh.stored_dashboard(spark, out))

@@ -32,7 +32,7 @@ def _every_third(n: int) -> pa.Array:
 @pytest.fixture(scope="module")
 def skewed_dir(sf_dir):
     folder = tempfile.mkdtemp(prefix="skew-")
-    for name in ("shop_orders", "order_payments", "order_updates"):
+    for name in ("shop_orders", "order_payments", "order_updates", "shop_signups"):
         shutil.copy(os.path.join(sf_dir, f"{name}.parquet"), folder)
     customers = pq.read_table(os.path.join(sf_dir, "shop_customers.parquet"))
     # Rows with equal customer_id must stay copies, so the hot person is chosen per
