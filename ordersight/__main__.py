@@ -21,7 +21,6 @@ from ordersight.streaming import feed_jobs, sales_jobs
 
 FEED_STREAMS = {
     "dedup_order_updates": feed_jobs.dedup_order_updates,
-    "current_order_state": feed_jobs.current_order_state,
     "hourly_status_counts": feed_jobs.hourly_status_counts,
     "order_status_milestones": feed_jobs.order_status_milestones,
     "late_update_report": feed_jobs.late_update_report,
@@ -43,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     q.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     s = sub.add_parser("stream", help="run a streaming job over the feed or the orders export")
-    s.add_argument("name", choices=[*FEED_STREAMS, "current_delivery_performance", "streaming_sales_summary"])
+    s.add_argument("name", choices=[*FEED_STREAMS, "current_order_state", "current_delivery_performance", "streaming_sales_summary"])
     s.add_argument("--input", required=True, help="folder with the exports; the feed may be a folder of files")
     s.add_argument("--feed", help="feed location, if not <input>/order_updates.parquet")
     s.add_argument("--work-dir", required=True, help="shared folder for the checkpoint and output tables")
@@ -70,9 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.name == "streaming_sales_summary":
         query = sales_jobs.streaming_sales_summary(
             spark, x.path("orders"), args.work_dir, x.customers(), x.payments(), **run)
-    elif args.name == "current_delivery_performance":
+    elif args.name in ("current_order_state", "current_delivery_performance"):
+        customers = x.customers() if args.name == "current_delivery_performance" else None
         query = feed_jobs.current_order_state(
-            spark, args.feed or x.path("updates"), args.work_dir, orders=x.orders(), customers=x.customers(), **run)
+            spark, args.feed or x.path("updates"), args.work_dir, x.orders(), customers, **run)
     else:
         query = FEED_STREAMS[args.name](spark, args.feed or x.path("updates"), args.work_dir, **run)
     if args.continuous:

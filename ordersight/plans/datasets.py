@@ -151,7 +151,11 @@ def delivery_facts(current: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivery flags per row of parsed orders joined to every customer row of their
     customer_id (repeats kept), for the delivery aggregates. Orders are taken as given."""
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
-    facts = left_join_nonnull(current, cust, "customer_id")
+    return delivery_flags(left_join_nonnull(current, cust, "customer_id"))
+
+
+def delivery_flags(facts: DataFrame) -> DataFrame:
+    """``facts`` (parsed order times and status) with delivery days and the three 0/1 flags."""
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
     return facts.withColumns({

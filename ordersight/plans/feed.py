@@ -48,7 +48,11 @@ def apply_latest_events(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
     The event sets the status; its delivery time replaces the snapshot's only when it parses.
     Orders without events keep their values; events of unknown orders are ignored.
     """
-    joined = snapshot.join(latest, "order_id", "left")
+    return current_rows(snapshot.join(latest, "order_id", "left"))
+
+
+def current_rows(joined: DataFrame, *further: str) -> DataFrame:
+    """The current order rows from snapshot orders beside their latest event ``ev``, with the ``further`` columns kept."""
     has_event = F.col("ev").isNotNull()
     event_delivery = TM.parse_time(F.col("ev.delivered_text"))
     return joined.select(
@@ -58,7 +62,7 @@ def apply_latest_events(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
         F.coalesce(F.when(has_event, event_delivery), F.col("order_delivered_customer_date")).alias(
             "order_delivered_customer_date"),
         "order_estimated_delivery_date",
-        F.col("ev.update_id").alias("last_update_id"),
+        F.col("ev.update_id").alias("last_update_id"), *further,
     )
 
 

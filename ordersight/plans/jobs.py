@@ -354,8 +354,9 @@ def dedup_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     work = new_run_dir(spark, "current_order_state")
-    feed_jobs.current_order_state(spark, _feed_path(x), work, state_partitions=spark.sparkContext.defaultParallelism)
-    return feed_jobs.read_current_order_state(spark, work, x.orders())
+    feed_jobs.current_order_state(
+        spark, _feed_path(x), work, x.orders(), state_partitions=spark.sparkContext.defaultParallelism)
+    return feed_jobs.read_current_order_state(spark, work)
 
 
 def current_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:

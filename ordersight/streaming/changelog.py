@@ -102,9 +102,15 @@ class ChangelogTable:
         return log.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", BATCH)
 
     def latest_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """All rows of the newest batch (for tables rewritten whole each batch)."""
-        log = self.log(spark, before)
-        if log is None:
+        """All rows of the newest batch (for tables rewritten whole each batch). Only its folder is opened."""
+        if not _exists(spark, self.path):
             return None
-        newest = log.agg(F.max(BATCH)).scalar()
-        return log.where(F.col(BATCH) == newest).drop(BATCH)
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        names = [s.getPath().getName() for s in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
+        batches = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH}=")), reverse=True)
+        for batch in batches:
+            folder = f"{self.path}/{BATCH}={batch}"
+            if (before is None or batch < before) and _exists(spark, f"{folder}/_SUCCESS"):
+                return spark.read.parquet(folder)
+        return None

@@ -6,10 +6,8 @@ holding its checkpoint and output tables, and runs either until the available in
 again with the same ``work_dir`` resumes from its checkpoint: no event is lost or applied twice.
 
 * ``dedup_order_updates``: each event once, appended to a parquet table (exactly-once file sink).
-* ``current_order_state`` / ``current_delivery_performance``: a stateful operator keeps each
-  order's latest event in the state store and emits (previous, latest) when a newer event
-  arrives; the latest events are upserted into a changelog table and the per-region counts
-  are moved by the difference. Each micro-batch reads the orders and customers exports again.
+* ``current_order_state`` / ``current_delivery_performance``: the state begins as the orders snapshot and takes in each
+  order's events. Changed orders are upserted whole, and the per-region counts move by the difference.
 * ``hourly_status_counts``, ``order_status_milestones``, ``late_update_report``: built-in
   streaming aggregations (after dropping redelivered copies) in update mode, upserted by key.
 * ``order_status_history``: the state store keeps each order's events, and the order's status periods are
@@ -18,26 +16,20 @@ again with the same ``work_dir`` resumes from its checkpoint: no event is lost o
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import uuid
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordersight.functions import times as TM
+from ordersight.operators.joins import left_join_nonnull
 from ordersight.plans import datasets, feed
 from ordersight.plans.snapshot import distinct_orders
 from ordersight.streaming.changelog import ChangelogTable
 from ordersight.streaming.sources import stream_export
 
-# Functions of this module run inside Python workers; ship them by value so executors do not
-# need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _start(writer, work_dir: str, name: str, available_now: bool, trigger_seconds: int,
            wait: bool = True, state_partitions: int | None = None, spark: SparkSession | None = None,
@@ -92,129 +84,93 @@ def read_deduplicated_updates(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ---- current order state and per-region delivery counts ---------------------------------
 
-_EVENT_FIELDS = ["updated_us", "update_id", "order_status", "delivered_text"]
-_ADVANCE_SCHEMA = (
-    "order_id string, "
-    "prev_updated_us long, prev_update_id long, prev_order_status string, prev_delivered_text string, "
-    "updated_us long, update_id long, order_status string, delivered_text string"
-)
-_LATEST_SCHEMA = (
-    "order_id string, ev struct<updated_at: timestamp, update_id: bigint, order_status: string, "
-    "delivered_text: string>"
-)
-_STATE_SCHEMA = "updated_us long, update_id long, order_status string, delivered_text string"
-
-
-def _advance_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one order's latest event (greatest updated_at, then update_id); emit the previous
-    and new latest when a newer event arrives. Redelivered or older events change nothing."""
-    best = state.get if state.exists else None
-    previous = best
-    for pdf in batches:
-        for event in zip(pdf["updated_us"].tolist(), pdf["update_id"].tolist(),
-                         pdf["order_status"].tolist(), pdf["delivered_text"].tolist()):
-            if best is None or (event[0], event[1]) > (best[0], best[1]):
-                best = event
-    if best is previous:
-        return
-    state.update(tuple(best))
-    prev = previous if previous is not None else (None, None, None, None)
-    yield pd.DataFrame({
-        "order_id": [key[0]],
-        "prev_updated_us": [prev[0]], "prev_update_id": [prev[1]],
-        "prev_order_status": [prev[2]], "prev_delivered_text": [prev[3]],
-        "updated_us": [best[0]], "update_id": [best[1]], "order_status": [best[2]], "delivered_text": [best[3]],
-    })
-
-
-def _as_latest(df: DataFrame, prefix: str = "") -> DataFrame:
-    """(order_id, ev) rows in the shape ``feed.latest_events`` returns."""
-    return df.where(F.col(f"{prefix}update_id").isNotNull()).select(
-        "order_id",
-        F.struct(
-            F.timestamp_micros(F.col(f"{prefix}updated_us")).alias("updated_at"),
-            F.col(f"{prefix}update_id").alias("update_id"),
-            F.col(f"{prefix}order_status").alias("order_status"),
-            F.col(f"{prefix}delivered_text").alias("delivered_text"),
-        ).alias("ev"),
-    )
+_REGION_COUNTS = ["total_orders", "delivered_count", "pending_count", "total_late", "days_sum", "days_count"]
 
 
-def _signed(counts: DataFrame, sign: int) -> DataFrame:
-    cols = ["total_orders", "delivered_count", "pending_count", "total_late", "days_sum", "days_count"]
-    return counts.select("region", *[(F.col(c) * F.lit(sign)).alias(c) for c in cols])
+def _store_snapshot(orders: DataFrame, customers: DataFrame | None, work_dir: str) -> str:
+    """Writes the orders that the feed is applied to, with the regions of their customer rows, once; returns the folder.
+
+    It appears under its final name only when it is complete, so a start that was cut short leaves nothing to trip over.
+    """
+    spark, target = orders.sparkSession, f"{work_dir}/snapshot"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path(target)):
+        snapshot = distinct_orders(orders).withColumn("regions", F.lit(None).cast("array<string>"))
+        if customers is not None:
+            regions = customers.groupBy("customer_id").agg(F.collect_list("customer_state").alias("regions"))
+            snapshot = left_join_nonnull(snapshot.drop("regions"), regions, "customer_id")
+        draft = f"{work_dir}/_snapshot-{uuid.uuid4().hex}"
+        snapshot.write.parquet(draft)
+        files.rename(path(draft), path(target))
+    return target
+
+
+def _region_counts(rows: DataFrame, sign: int) -> DataFrame:
+    """What current order ``rows`` with their ``regions`` add to (or, with sign -1, take from) each region's counts."""
+    facts = datasets.delivery_flags(rows.withColumn("customer_state", F.explode("regions")))
+    counts = datasets.delivery_counts(facts, ["region"])
+    return counts.select("region", *[(F.col(c) * F.lit(sign)).alias(c) for c in _REGION_COUNTS])
 
 
 def current_order_state(
-    spark: SparkSession, updates_path: str, work_dir: str, orders: DataFrame | None = None,
+    spark: SparkSession, updates_path: str, work_dir: str, orders: DataFrame,
     customers: DataFrame | None = None, max_files_per_trigger: int | None = None,
     available_now: bool = True, trigger_seconds: int = 60, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Upsert each order's latest event into ``<work_dir>/latest_events``.
+    """Upsert whole order rows into ``<work_dir>/current_orders`` as the feed changes them.
 
-    With ``orders`` and ``customers`` (the snapshot exports) the job also keeps
-    ``<work_dir>/region_counts``, the exact per-region delivery counts of the current orders,
-    rewritten after each micro-batch from the previous counts plus the changed orders'
-    difference (new contribution minus old).
+    The stream begins with the snapshot ``orders``, each of which enters the state with its fields. With ``customers`` the job
+    also keeps ``<work_dir>/region_counts``, the exact per-region delivery counts of the current orders. After the first
+    micro-batch neither export is read again: the state knows what an order was before an event, so the counts move by
+    the difference.
     """
-    if (orders is None) != (customers is None):
-        raise ValueError("pass both orders and customers, or neither")
-    latest_table = ChangelogTable(f"{work_dir}/latest_events", ["order_id"], COMPACT_EVERY)
-    if orders is None:
-        # Only the latest event per order is needed: a built-in max over (updated_at,
-        # update_id, ...) in the state store, unaffected by copies or arrival order.
-        events = stream_export(spark, updates_path, "updates", max_files_per_trigger)
-        latest = events.groupBy("order_id").agg(feed.latest_event_column().alias("ev"))
-        writer = latest.writeStream.outputMode("update").foreachBatch(
-            lambda df, batch_id: latest_table.write(df, batch_id))
-        return _start(writer, work_dir, "current_order_state", available_now, trigger_seconds,
-                      state_partitions=state_partitions, spark=spark)
-    raw = stream_export(spark, updates_path, "updates", max_files_per_trigger).select(
-        "order_id", F.unix_micros("updated_at").alias("updated_us"), "update_id", "order_status",
-        F.col("order_delivered_customer_date").alias("delivered_text"))
-    advanced = raw.groupBy("order_id").applyInPandasWithState(
-        _advance_latest, _ADVANCE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    snapshot_path = _store_snapshot(orders, customers, work_dir)
+    schema = spark.read.parquet(snapshot_path).schema
+    # All rows of a micro-batch carry its time, which a replay repeats. It tells what was known before this batch.
+    now = F.current_timestamp()
+    snapshot = spark.readStream.schema(schema).parquet(snapshot_path).select(
+        "order_id", F.struct(*schema.names, now.alias("seen")).alias("snapshot"))
+    events = stream_export(spark, updates_path, "updates", max_files_per_trigger).select("order_id", F.struct(
+        "updated_at", "update_id", "order_status", F.col("order_delivered_customer_date").alias("delivered_text"),
+        now.alias("seen")).alias("event"))
+    state = snapshot.unionByName(events, allowMissingColumns=True).groupBy("order_id").agg(
+        F.max("snapshot").alias("snapshot"), F.collect_set("event").alias("events"))
+    advanced = state.where("snapshot is not null").select(
+        "snapshot.*", F.array_max("events").alias("ev"),
+        F.array_max(F.filter("events", lambda e: e["seen"] < now)).alias("ev_before"),
+        (F.col("snapshot.seen") < now).alias("known_before"),
+    )
+    orders_table = ChangelogTable(f"{work_dir}/current_orders", ["order_id"], COMPACT_EVERY)
     region_table = ChangelogTable(f"{work_dir}/region_counts", ["region"])
-    snapshot = distinct_orders(orders) if orders is not None else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Older events and redelivered copies change nothing.
+        newer = ~F.col("ev.update_id").eqNullSafe(F.col("ev_before.update_id"))
+        changed = batch.where(~F.col("known_before") | newer).persist()
         try:
-            latest_table.write(_as_latest(batch), batch_id)
-            if snapshot is None:
+            orders_table.write(feed.current_rows(changed), batch_id)
+            if customers is None:
                 return
+            before = changed.where("known_before").withColumn("ev", F.col("ev_before"))
+            parts = [_region_counts(feed.current_rows(changed, "regions"), 1), _region_counts(feed.current_rows(before, "regions"), -1)]
             base = region_table.latest_batch(spark, before=batch_id)
-            if base is None:
-                # First batch: count the current orders directly.
-                current = feed.apply_latest_events(snapshot, _as_latest(batch))
-                merged = datasets.delivery_counts(datasets.delivery_facts(current, customers), ["region"])
-            else:
-                changed = snapshot.join(batch.select("order_id"), "order_id", "left_semi")
-                new_rows = feed.apply_latest_events(changed, _as_latest(batch))
-                old_rows = feed.apply_latest_events(changed, _as_latest(batch, "prev_"))
-                delta_new = datasets.delivery_counts(datasets.delivery_facts(new_rows, customers), ["region"])
-                delta_old = datasets.delivery_counts(datasets.delivery_facts(old_rows, customers), ["region"])
-                merged = _signed(base, 1).unionByName(_signed(delta_new, 1)).unionByName(_signed(delta_old, -1))
-            counts = merged.groupBy("region").agg(*[
-                F.sum(c).cast("long").alias(c) for c in
-                ["total_orders", "delivered_count", "pending_count", "total_late", "days_sum", "days_count"]
-            ]).where(F.col("total_orders") > 0)
+            if base is not None:
+                parts.append(base)
+            counts = reduce(DataFrame.unionByName, parts).groupBy("region").agg(
+                *[F.sum(c).cast("long").alias(c) for c in _REGION_COUNTS]).where("total_orders > 0")
             region_table.write(counts.coalesce(1), batch_id)
         finally:
-            batch.unpersist()
+            changed.unpersist()
 
     writer = advanced.writeStream.outputMode("update").foreachBatch(apply)
     return _start(writer, work_dir, "current_order_state", available_now, trigger_seconds,
                   state_partitions=state_partitions, spark=spark)
 
 
-def read_current_order_state(spark: SparkSession, work_dir: str, orders: DataFrame) -> DataFrame:
-    """The current-orders table: snapshot orders with their upserted latest events applied."""
-    latest = ChangelogTable(f"{work_dir}/latest_events", ["order_id"]).current(spark)
-    snapshot = distinct_orders(orders)
-    if latest is None:
-        latest = spark.createDataFrame([], _LATEST_SCHEMA)
-    return feed.apply_latest_events(snapshot, latest)
+def read_current_order_state(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current-orders table: one row per order."""
+    return ChangelogTable(f"{work_dir}/current_orders", ["order_id"]).current(spark)
 
 
 def read_current_delivery_performance(spark: SparkSession, work_dir: str) -> DataFrame:

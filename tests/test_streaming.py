@@ -4,6 +4,7 @@ queries over the whole feed (late, out-of-order and redelivered events included)
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -66,11 +67,30 @@ def test_current_state_and_regions_restart(spark, sf_dir, staged):
     x = OrderExports(spark, sf_dir)
     work = _run_in_two_stops(spark, staged, feed_jobs.current_order_state, orders=x.orders(), customers=x.customers())
     current = feed.current_order_state(x.orders(), x.updates())
-    assert_same_rows(feed_jobs.read_current_order_state(spark, work, x.orders()), *_cols(current))
+    assert_same_rows(feed_jobs.read_current_order_state(spark, work), *_cols(current))
     regions = feed.current_delivery_performance(current, x.customers())
     assert_same_rows(feed_jobs.read_current_delivery_performance(spark, work), *_cols(regions))
 
 
+def test_later_batches_do_without_the_exports(spark, sf_dir, staged):
+    """Once the stream has begun, the orders and customers exports may even be gone."""
+    exports = tempfile.mkdtemp(prefix="exports-")
+    for name in ("shop_orders", "shop_customers"):
+        shutil.copy(os.path.join(sf_dir, f"{name}.parquet"), exports)
+    there, moved = OrderExports(spark, exports), OrderExports(spark, sf_dir)
+    incoming, work = tempfile.mkdtemp(prefix="incoming-"), tempfile.mkdtemp(prefix="work-")
+    orders, customers = there.orders(), there.customers()
+    for i, f in enumerate(staged[1][:2]):
+        os.link(f, os.path.join(incoming, os.path.basename(f)))
+        feed_jobs.current_order_state(spark, incoming, work, orders, customers)
+        for name in ("shop_orders", "shop_customers") if i == 0 else ():
+            os.remove(os.path.join(exports, f"{name}.parquet"))
+    current = feed.current_order_state(moved.orders(), spark.read.parquet(incoming))
+    assert_same_rows(feed_jobs.read_current_order_state(spark, work), *_cols(current))
+    regions = feed.current_delivery_performance(current, moved.customers())
+    assert_same_rows(feed_jobs.read_current_delivery_performance(spark, work), *_cols(regions))
+
+
 @pytest.mark.parametrize("job,reader,batch", [
     (feed_jobs.hourly_status_counts, feed_jobs.read_hourly_status_counts, feed.hourly_status_counts),
     (feed_jobs.order_status_milestones, feed_jobs.read_order_status_milestones, feed.order_status_milestones),
@@ -108,9 +128,9 @@ def test_streaming_sales_summary_restart(spark, sf_dir):
 
 def test_current_state_alone_restart(spark, sf_dir, staged):
     x = OrderExports(spark, sf_dir)
-    work = _run_in_two_stops(spark, staged, feed_jobs.current_order_state)
+    work = _run_in_two_stops(spark, staged, feed_jobs.current_order_state, orders=x.orders())
     current = feed.current_order_state(x.orders(), x.updates())
-    assert_same_rows(feed_jobs.read_current_order_state(spark, work, x.orders()), *_cols(current))
+    assert_same_rows(feed_jobs.read_current_order_state(spark, work), *_cols(current))
 
 
 def test_changelog_compaction_keeps_the_current_rows(spark):
