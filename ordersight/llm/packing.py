@@ -10,6 +10,7 @@ the block and the longest document.
 from __future__ import annotations
 
 import base64
+import re
 import sys
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as ``PATTERN`` knows it, more of it than text has.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: The token that ends every document.
 END = np.array([1], "<u4").tobytes()
 #: Tokens packed together, about.
@@ -39,6 +42,20 @@ def encoding(ranks: str, added: dict[str, int]) -> tiktoken.Encoding:
     )
 
 
+def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """The token ids of ``text``; added tokens count wherever it holds them.
+
+    ``PATTERN`` matches a run of white space up to its last character if text follows, and notes a place to go back to at every
+    step. A very long run would exhaust those, so it is cut out and merged as the one piece it is.
+    """
+    found, text = [], text or ""
+    while long := LONG_GAP.search(text):
+        last = long.end() - (long.end() < len(text))
+        found += [encoding.encode_to_numpy(text[: long.start()], allowed_special="all"), encoding._encode_single_piece(text[long.start() : last])]
+        text = text[last:]
+    return np.concatenate([*found, encoding.encode_to_numpy(text, allowed_special="all")]).astype("<u4")
+
+
 class OpenWindows:
     """Windows with free room, in a segment tree whose leaves are the amounts of free room."""
 
@@ -108,13 +125,13 @@ def pack(docs: DataFrame, ranks: str, added: dict[str, int], room: int = 2048) -
         return rows.assign(sequence_id=np.array(window, np.int64) + first, offset=offset), first + count
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(shared.value, added).encode_to_numpy
+        tokens = encoding(shared.value, added)
         following = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + END
+                ids = encode(tokens, text).tobytes() + END
                 total = len(ids) // 4
                 pieces += [
                     (doc_id, at, min(room, total - at), ids[4 * at : 4 * (at + room)], total)
