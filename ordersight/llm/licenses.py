@@ -34,7 +34,9 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
-WORD = r"[a-z0-9]+(?:[.+-][a-z0-9]+)*"
+#: What is no part of a word: words are letters and digits, with single dots, pluses and hyphens between them. It stands for one
+#: character at a time, as Java's patterns run out of stack on long repeated groups.
+GAP = r"[^a-z0-9.+-]|(?<![a-z0-9])[.+-]|[.+-](?![a-z0-9])"
 #: Words that say nothing about a text; vectors leave them out.
 STOP_WORDS = tuple("a an and any are as at by for from in is it of on or that the this to under use with without".split())
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
@@ -42,7 +44,7 @@ LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 def template_weights(templates: Sequence[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[str, float]]:
     """The unit vector of each template and the inverse document frequency of each word."""
-    words = [[w for w in re.findall(WORD, text.lower()) if w not in STOP_WORDS] for _, text in templates]
+    words = [[w for w in re.split(GAP, text.lower()) if w and w not in STOP_WORDS] for _, text in templates]
     frequency = {w: math.log((1 + len(words)) / (1 + sum(w in other for other in words))) + 1 for w in set(sum(words, []))}
     vectors = []
     for found in words:
@@ -89,8 +91,8 @@ def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], thre
         files.where(F.col("text").rlike(keys))
         .select("path", F.posexplode(F.array_union(lines, paragraphs)).alias("at", "passage"))
         .where(F.col("passage").rlike(keys))
-        .select("path", "at", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(WORD), F.lit(0))).alias("word"))
-        .where(~F.col("word").isin(*STOP_WORDS))
+        .select("path", "at", F.explode(F.split(F.lower("passage"), GAP)).alias("word"))
+        .where(F.col("word") != "").where(~F.col("word").isin(*STOP_WORDS))
         .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("times"))
         .join(F.broadcast(known), "word", "left")
         .withColumn("size", F.col("times") * F.coalesce("frequency", F.lit(max(frequency.values()))))
