@@ -154,8 +154,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     ranked = global_position(
         weighed.where(able), [F.col("score").desc(), F.col("doc_id").asc_nulls_last(), F.col("text_hash")], "rank")
     drawn = weighed.where(able).count() * percent // 100
-    return ranked.withColumn("rank", F.when(F.col("rank") <= drawn, F.col("rank"))).unionByName(
-        weighed.where(~able).withColumn("rank", F.lit(None).cast("long")))
+    return weighed.where(~able).withColumn("rank", F.lit(None).cast("long")).unionByName(
+        ranked.withColumn("rank", F.when(F.col("rank") <= drawn, F.col("rank"))))
 
 
 def take_sample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words: int = 20, seed: int = 7) -> DataFrame:
