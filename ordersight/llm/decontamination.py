@@ -18,22 +18,21 @@ from pyspark.sql import functions as F
 from ordersight.session import stored
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Letters, digits and characters beyond ASCII. Texts are searched with A-Z lower-cased or as they are.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+#: What separates words: all ASCII characters but letters and digits.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 #: Distinct test windows broadcast at once; at 10 words each about 100 MB.
 SET_SIZE = 500_000
 DOCUMENT = ["id", "text_hash"]
 
 
-def plain_words(text: Column) -> Column:
-    """The words of ``text`` with A-Z lower-cased; none for NULL."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+def words_of(text: Column) -> Column:
+    """The words of ``text`` as they are; none for NULL. Splitting at gaps is several times faster than matching words."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
 
-def window_hashes(hashes: Column, length: int) -> Column:
-    """A hash of each run of ``length`` neighbours in ``hashes``; none if there are fewer."""
-    starts = F.sequence(F.lit(1), F.size(hashes) - length + 1)
-    return F.when(F.size(hashes) >= length, F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, length))))
+def plain_words(text: Column) -> Column:
+    """The words of ``text`` with A-Z lower-cased; none for NULL."""
+    return words_of(F.translate(text, CAPITALS, SMALL))
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -42,7 +41,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     length = F.least(F.lit(window), F.size("words"))
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     return words.select("item_id", length.alias("length"), F.explode(F.transform(starts, lambda at: F.slice("words", at, length))).alias("found")).select(
-        "item_id", "length", F.xxhash64(F.transform("found", lambda w: F.xxhash64(w))).alias("hash"),
+        "item_id", "length", F.xxhash64("found").alias("hash"),
         F.array_join("found", " ").alias("window"),
     ).distinct()
 
@@ -61,10 +60,12 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = 10) -> tuple[Data
     distinct = windows.select("length", "hash", "window").distinct()
     lengths = [(row.length, row.windows) for row in distinct.groupBy("length").agg(F.count(F.lit(1)).alias("windows")).orderBy("length").collect()]
     texts = docs.select(_id(), F.xxhash64("text").alias("text_hash"), plain_words(F.col("text")).alias("words"))
-    hashed = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    # One row per word, which exists only inside a task: all that follows it up to the look-up is compiled into one loop.
+    places = texts.select(*DOCUMENT, "words", F.posexplode("words").alias("start", "word"))
     found = []
     for length, count in lengths:
-        scanned = hashed.select(*DOCUMENT, "words", F.posexplode(window_hashes(F.col("hashes"), length)).alias("start", "hash"))
+        scanned = places.where(F.col("start") <= F.size("words") - length).withColumn(
+            "hash", F.xxhash64(F.slice("words", F.col("start") + 1, length)))
         parts = -(-count // SET_SIZE)
         for part in range(parts):
             known = distinct.where((F.col("length") == length) & (F.pmod("hash", F.lit(parts)) == part)).select("hash", "window")
@@ -100,7 +101,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     )
     counted = docs.select(
         "doc_id", _id(), F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
     )
     return counted.join(words.join(named, DOCUMENT), DOCUMENT, "left").select(
         "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -113,10 +114,9 @@ def remove_spans(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFra
     spans = hit_spans(find_hits(docs, items, window)[0]).groupBy(*DOCUMENT).agg(
         F.flatten(F.collect_list(F.sequence(F.col("start"), F.col("end") - 1))).alias("_hit"))
     rows = docs.select(_id(), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")).join(spans, DOCUMENT, "left")
-    gap = WORD.replace("[^", "[")
-    pieces = F.regexp_extract_all("row.text", F.lit(f"(?:{gap})?{WORD}"), F.lit(0))
+    pieces = F.regexp_extract_all("row.text", F.lit(f"(?:{GAP})?{GAP.replace('[', '[^', 1)}"), F.lit(0))
     kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "_hit")
-    cut = F.concat(F.array_join(F.transform(kept, lambda at: F.get("pieces", at)), ""), F.regexp_extract("row.text", f"({gap})$", 1))
+    cut = F.concat(F.array_join(F.transform(kept, lambda at: F.get("pieces", at)), ""), F.regexp_extract("row.text", f"({GAP})$", 1))
     text = F.when(F.col("_hit").isNull(), F.col("row.text")).otherwise(cut).alias("text")
     return rows.withColumn("pieces", F.when(F.col("_hit").isNotNull(), pieces)).select(
         *[text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
