@@ -11,9 +11,10 @@ windows always have equal minimisers. The steps:
 4. A bucket's windows are sorted; equal neighbours give each window's first document.
 5. A document loses every word that a window covers which an earlier document has too.
 
-Windows are compared word by word, not by hash. A passage that very many documents share can
-put very many strings into one bucket, as its surroundings differ. Where a line repeats over and over, a few strings
-hold very many windows. Such a bucket is not gathered in one task: its windows travel one by one and are aggregated before and after the shuffle.
+Windows are compared word by word, not by hash. A passage that very many documents share puts very many strings into one bucket, as its
+surroundings differ. The strings of such a bucket are cut again, by minimisers that avoid word grams common there: windows
+that reach into a document's own words part ways, and what is left are pieces of the passage itself, which are equal and merge. If a
+bucket is still large, as where a line repeats over and over, its windows travel one by one and are aggregated before and after the shuffle.
 """
 
 from __future__ import annotations
@@ -43,23 +44,35 @@ GRAM = 8
 BUCKET_STRINGS = 2000
 #: Windows that one task sorts as a bucket, about 0.5 KB each.
 BUCKET_WINDOWS = 100_000
+#: Word grams that the second cut avoids, at most: the most frequent. Others only make buckets larger.
+COMMON_GRAMS = 1_000_000
 #: Stands for a NULL id: after all others.
 LAST = (1 << 63) - 1
 
 
-def find_runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows and minimiser of each run of windows of ``words`` with one minimiser."""
-    count = len(words) - window + 1
-    if count < 1:
-        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64)
+def gram_hashes(words: list[bytes], gram: int) -> np.ndarray:
+    """A hash of each ``gram`` neighbours in ``words``."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    gram = min(GRAM, window)
     low = np.zeros(len(words) - gram + 1, np.uint64)
     for k in range(gram):
         low = low * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(low)]
     low ^= low >> np.uint64(29)
     low *= np.uint64(0xBF58476D1CE4E5B9)
-    low ^= low >> np.uint64(32)
+    return low ^ (low >> np.uint64(32))
+
+
+def find_runs(words: list[bytes], window: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of windows and minimiser of each run of windows of ``words`` with one minimiser.
+
+    A gram in ``common`` is only chosen by windows that have no other.
+    """
+    count = len(words) - window + 1
+    if count < 1:
+        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64)
+    gram = min(GRAM, window)
+    low = gram_hashes(words, gram)
+    if common is not None:
+        low = (low >> np.uint64(1)) | (np.isin(low, common).astype(np.uint64) << np.uint64(63))
     # The least of each `span` neighbours, by doubling.
     span, width = window - gram + 1, 1
     while 2 * width <= span:
@@ -147,6 +160,57 @@ def sort_buckets(strings: DataFrame, window: int) -> DataFrame:
     return ordered.mapInPandas(sort, "string binary, firsts array<long>")
 
 
+def common_grams(strings: DataFrame, window: int) -> np.ndarray:
+    """Hashes of word grams that are in many of ``strings``. Each task reports those that it meets in two strings or more."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            grams = [np.unique(gram_hashes(packed.split(b" "), min(GRAM, window))) for packed in batch["packed"]]
+            found, times = np.unique(np.concatenate(grams), return_counts=True) if grams else (np.zeros(0, np.uint64), np.zeros(0, int))
+            yield pd.DataFrame({"gram": found[times > 1].view(np.int64), "times": times[times > 1]})
+
+    found = (
+        strings.select("packed").mapInPandas(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+        .where(F.col("times") > BUCKET_STRINGS // 8).orderBy(F.col("times").desc(), "gram").limit(COMMON_GRAMS)
+    )
+    return found.toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
+
+
+def divide_buckets(strings: DataFrame, window: int) -> DataFrame:
+    """The same as ``sort_buckets`` for buckets of any size: their strings are cut again, avoiding grams common among them."""
+    common = strings.sparkSession.sparkContext.broadcast(common_grams(strings, window))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for string, packed, low in batch[["string", "packed", "low"]].itertuples(index=False):
+                words = packed.split(b" ")
+                for start, size, minimiser in zip(*(x.tolist() for x in find_runs(words, window, common.value))):
+                    rows.append((string, start, minimiser, b" ".join(words[start : start + size + window - 1]), size, low))
+            yield pd.DataFrame(rows, columns=["whole", "at", "minimiser", "packed", "windows", "low"])
+
+    parts = stored(
+        strings.mapInPandas(cut, "whole binary, at int, minimiser long, packed binary, windows int, low long")
+        .withColumn("string", F.unhex(F.md5("packed"))),
+        "substring-parts",
+    )
+    merged = stored(
+        parts.groupBy("minimiser", "string", "packed").agg(F.min("low").alias("low"), F.first("windows").alias("windows")), "substring-merged")
+    small, large = split_buckets(merged)
+    firsts = stored(sort_buckets(small, window).unionByName(spread_buckets(large, window)), "substring-part-firsts")
+    return (
+        parts.select("whole", "at", "string").join(firsts, "string")
+        .groupBy("whole").agg(F.sort_array(F.collect_list(F.struct("at", "firsts"))).alias("found"))
+        .select(F.col("whole").alias("string"), F.flatten("found.firsts").alias("firsts"))
+    )
+
+
+def split_buckets(strings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``strings`` of buckets that one task can sort, and those of larger ones."""
+    sizes = strings.groupBy("minimiser").agg(F.count(F.lit(1)).alias("strings"), F.sum("windows").alias("windows"))
+    large = stored(sizes.where((F.col("strings") > BUCKET_STRINGS) | (F.col("windows") > BUCKET_WINDOWS)).select("minimiser"), "substring-large-buckets")
+    return strings.join(large, "minimiser", "left_anti"), strings.join(large, "minimiser", "left_semi")
+
+
 def spread_buckets(strings: DataFrame, window: int) -> DataFrame:
     """The same as ``sort_buckets`` for buckets of any size: each window is a row of its own."""
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,11 +241,8 @@ def repeated_windows(docs: DataFrame, runs: DataFrame, window: int) -> tuple[Dat
     strings = stored(
         packed.groupBy("minimiser", "string", "packed").agg(F.min("id").alias("low"), F.first("windows").alias("windows")), "substring-strings"
     )
-    sizes = strings.groupBy("minimiser").agg(F.count(F.lit(1)).alias("strings"), F.sum("windows").alias("windows"))
-    large = stored(sizes.where((F.col("strings") > BUCKET_STRINGS) | (F.col("windows") > BUCKET_WINDOWS)).select("minimiser"), "substring-large-buckets")
-    firsts = sort_buckets(strings.join(large, "minimiser", "left_anti"), window).unionByName(
-        spread_buckets(strings.join(large, "minimiser", "left_semi"), window)
-    )
+    small, large = split_buckets(strings)
+    firsts = sort_buckets(small, window).unionByName(divide_buckets(large, window))
     late = F.transform("firsts", lambda first, at: F.when(first < F.col("id"), F.col("start") + at))
     found = (
         packed.select("id", "text_hash", "start", "string").join(stored(firsts, "substring-found"), "string")
