@@ -304,7 +304,7 @@ def test_titles_are_not_layout_names():
         '<article><h2 id="related-work">Related work</h2><p class="notice">one</p><section id="social-history"><h2>2. Social <i>history</i></h2>two'
         '</section><div id="comments"><h2>3 Comments</h2>first!</div><div class="share">tell</div><section id="advertising"><h3>Advertising</h3>three</section></article>'
     )
-    assert page_text.Page(html).main_text(frozenset()) == "Related work one 2. Social history two Advertising three"
+    assert page_text.assemble(*page_text.Page(html).pieces(), set()) == "Related work one 2. Social history two Advertising three"
 
 
 def test_licenses(spark):
