@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersight import schemas
 from ordersight.operators import quality
 from ordersight.plans import (
-    datasets, estimates, feed, lines, models, payments, refresh, reports, signups, snapshot,
+    cleaning, datasets, estimates, feed, lateness, lines, models, payments, refresh, reports, signups, snapshot,
 )
 from ordersight.schemas import LINE_TIME_COLUMNS, ORDER_TIME_COLUMNS, UPDATE_TIME_COLUMNS
 from ordersight.session import new_run_dir, stored
@@ -516,3 +516,26 @@ def region_normalized_delivery_performance(spark: SparkSession, source_dir: str)
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     x = OrderExports(spark, source_dir)
     return lines.seller_scorecard(x.lines(True), x.orders())
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lateness.late_delivery_causes(x.orders(), x.customers(), x.lines(True))
+
+
+def region_late_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lateness.region_late_alerts(x.orders(), x.customers())
+
+
+def delivery_promise(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return lateness.delivery_promise(x.orders(), x.customers())
+
+
+def clean_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleans the exports, refreshes the stored tables from the clean ones, and returns what is in quarantine."""
+    work = new_run_dir(spark, "clean_exports")
+    report = cleaning.clean_exports(spark, source_dir, f"{work}/clean", f"{work}/quarantine")
+    refresh.full_refresh(spark, f"{work}/clean", f"{work}/tables")
+    return report

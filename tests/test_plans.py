@@ -19,6 +19,7 @@ BATCH_QUERIES = [
     "duplicate_rows_report", "input_quality_report", "orphan_rows_report", "contract_violations",
     "order_state_changes", "stale_shipments", "approx_distinct_buyers_by_region", "approx_monthly_distinct_buyers",
     "approx_delivery_days_quantiles", "daily_order_backlog", "signup_channel_value", "region_normalized_delivery_performance",
+    "late_delivery_causes", "region_late_alerts", "delivery_promise",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
