@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm import (
-    decontamination, exact_dedup, importance, mixing, packing, page_text, quality, simhash, substring_dedup,
+    decontamination, exact_dedup, importance, mixing, packing, page_text, quality, secret_examples, secrets, simhash, substring_dedup,
 )
 from ordersight.llm.common import table
+from ordersight.session import stored
 
 
 def vocabulary(folder: str | None = None) -> str:
@@ -89,3 +90,16 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string of the documents that may be a credential, with the chance that it is one."""
+    docs = table(spark, folder, "documents")
+    files = docs.select(F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path"), "text")
+    dictionary = secrets.frequent_words(files)
+    model = secrets.train(secret_examples.made_findings(spark, dictionary), dictionary)
+    found = secrets.judge(stored(secrets.find_candidates(files), "secrets-candidates"), model, dictionary)
+    return found.select(
+        F.regexp_extract("path", r"(\d+)$", 1).cast("long").alias("doc_id"), "place", "part",
+        F.length("candidate").alias("length"), F.sha2(F.col("candidate").cast("binary"), 256).alias("candidate_sha256"), "chance", "secret",
+    )

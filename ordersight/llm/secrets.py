@@ -1,7 +1,7 @@
-"""Secret scan: long unbroken strings, sifted by a random forest.
+"""Secret scan: strings that may be credentials, sifted by a random forest.
 
-A candidate is a run of 16 or more letters, digits and ``+/_=-`` in a text; one word can hold many, as compact JSON does. Most
-are no secrets: checksums, numbers, long words. The forest tells them apart by the candidate's length, how often it changes between
+A candidate is a run of 16 or more letters, digits and ``+/_=-`` in a text, or any value of 4 or more characters that is given under a
+credential's name, as in ``password: hunter2``. One word can hold many, as compact JSON does. Most are no secrets: checksums, numbers, ordinary words. The forest tells them apart by the candidate's length, how often it changes between
 letters, capitals and digits, how much of it dictionary words cover, the prefix by which some services mark their keys, the path of the
 file, the neighbouring words and the names just before it. It learns from labelled findings. The dictionary is
 the corpus's own most frequent words, counted over all texts.
@@ -19,12 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.common import SPACE
-from ordersight.session import stored
-
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+from ordersight.session import new_run_dir, stored
+
+LONG = r"[A-Za-z0-9+/_=-]{16,}"
+#: A credential's name with what stands between it and the value: a sign, "is", or only a space if the value has a digit.
+NAMED = (
+    r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|(?<![a-z])key|api_?key|bearer|authorization)"
+    r"(?:[\"'\]]{0,2}\s{0,3}(?:=>|[:=>])\s{0,3}|\sis\s|\s(?=\S{0,20}[0-9]))[\"']?"
+)
+#: Put into the text before each value that has such a name.
+MARK = "\u0001"
+CANDIDATE = rf"(?<={MARK})[^\s\"'<>,;&]{{3,}}[^\s\"'<>,;&.)\]}}]|{LONG}"
 #: How keys of well-known services begin.
 ISSUED = r"^(AKIA|ASIA|AIza|eyJ|gh[opsur]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abprs]-)"
-#: Characters before a candidate in which names are looked for.
+#: Characters before a candidate in which names are looked for. Longer neighbouring words stand as hashes.
 REACH = 40
 NUMBERS = ["length", "digits", "changes", "covered"]
 
@@ -35,11 +43,15 @@ def find_candidates(files: DataFrame) -> DataFrame:
     ``files`` has ``path`` and ``text``. ``context`` has marked neighbours, names and path parts. A NULL text has no candidates.
     Repeated rows give repeated findings.
     """
-    words = F.split("text", f"[{SPACE}]+")
+    words = F.split(F.regexp_replace("text", NAMED, f"$0{MARK}"), f"[{SPACE}]+")
+
+    def short(word: Column) -> Column:
+        word = F.lower(F.translate(word, MARK, ""))
+        return F.when(F.length(word) <= REACH, word).otherwise(F.hex(F.xxhash64(word)))
 
     def near(i: Column) -> Column:
         sides = [(F.get(F.col("words"), i + step), f"{step}:") for step in (-3, -2, -1, 1)]
-        return F.array_compact(F.array(*(F.concat(F.lit(mark), F.lower(F.left(word, F.lit(REACH)))) for word, mark in sides)))
+        return F.array_compact(F.array(*(F.concat(F.lit(mark), short(word)) for word, mark in sides)))
 
     def said(i: Column) -> Column:
         return F.concat_ws(" ", *(F.right(F.get(F.col("words"), i + step), F.lit(REACH)) for step in (-2, -1)))
@@ -55,7 +67,7 @@ def find_candidates(files: DataFrame) -> DataFrame:
     names = F.transform(F.regexp_extract_all(F.lower(before), F.lit("[a-z]+"), F.lit(0)), lambda name: F.concat(F.lit("name:"), name))
     issued = F.array(F.concat(F.lit("issued:"), F.regexp_extract("piece.candidate", ISSUED, 1)))
     return (
-        files.where(F.col("text").rlike(CANDIDATE)).select("path", words.alias("words"))
+        files.where(F.col("text").rlike(f"{LONG}|{NAMED}")).select("path", words.alias("words"))
         .select("path", F.explode(F.transform(places, lambda i: F.struct(
             i.alias("place"), F.get(F.col("words"), i).alias("word"), near(i).alias("near"), said(i).alias("said"),
         ))).alias("found"))
@@ -95,11 +107,15 @@ def train(labelled: DataFrame, dictionary: list[str], rows: int = 20_000, seed:
     sample = stored(add_features(sample, dictionary).withColumn("label", F.col("secret").cast("double")), "secrets-labelled")
     if sample.select("label").distinct().count() < 2:
         return None
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         HashingTF(inputCol="context", outputCol="hashed", numFeatures=1024, binary=True),
         VectorAssembler(inputCols=[*NUMBERS, "hashed"], outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=8, featureSubsetStrategy="0.3", seed=seed),
     ]).fit(sample)
+    # A fitted forest holds on to its session, which can't be sent to executors once it has observed a query. One read from disk doesn't.
+    path = f"{new_run_dir(labelled.sparkSession, 'secrets-model')}/model"
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def judge(findings: DataFrame, model: PipelineModel | None, dictionary: list[str], least: float = 0.5) -> DataFrame:
