@@ -539,3 +539,8 @@ def clean_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     report = cleaning.clean_exports(spark, source_dir, f"{work}/clean", f"{work}/quarantine")
     refresh.full_refresh(spark, f"{work}/clean", f"{work}/tables")
     return report
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = OrderExports(spark, source_dir)
+    return payments.revenue_bridge(x.orders(), x.customers(), x.lines(), x.payments(True))

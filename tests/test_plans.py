@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordersight.plans import jobs
 
@@ -19,7 +20,7 @@ BATCH_QUERIES = [
     "duplicate_rows_report", "input_quality_report", "orphan_rows_report", "contract_violations",
     "order_state_changes", "stale_shipments", "approx_distinct_buyers_by_region", "approx_monthly_distinct_buyers",
     "approx_delivery_days_quantiles", "daily_order_backlog", "signup_channel_value", "region_normalized_delivery_performance",
-    "late_delivery_causes", "region_late_alerts", "delivery_promise",
+    "late_delivery_causes", "region_late_alerts", "delivery_promise", "revenue_bridge",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -63,3 +64,12 @@ def test_snapshot_analysis_reads_only_needed_columns(spark, sf_dir):
     assert "order_purchase_timestamp" in scans
     for unused in ("order_status", "order_delivered_customer_date", "customer_id"):
         assert unused not in scans, unused
+
+
+def test_revenue_bridge_ends_at_the_reports(spark, data_root):
+    for folder in (f"{data_root}/odd", f"{data_root}/sf0.001"):
+        steps = jobs.revenue_bridge(spark, folder).toPandas()
+        for report in ("sales_summary", "monthly_sales_trend"):
+            amounts = steps[steps.report == report].sort_values("position").amount.tolist()
+            shown = getattr(jobs, report)(spark, folder).agg(F.sum("total_sales")).first()[0]
+            assert sum(amounts[:-1]) == amounts[-1] and abs(float(amounts[-1]) - shown) < 0.01
