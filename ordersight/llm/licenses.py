@@ -1,7 +1,8 @@
 """Licence of every file, from its text or from the nearest directory above it.
 
-Passages (lines and paragraphs) are compared with licence templates by the cosine of sparse TF-IDF vectors.
-Inverse document frequencies come from the templates; a word in no template weighs as much as the rarest. A file
+Lines, paragraphs (a header's too, whatever its comment signs) and whole licence files are compared with licence templates by
+the cosine of sparse TF-IDF vectors. A template that names a version only fits a text that names the same. What a text says it is
+*not* under doesn't count. Inverse document frequencies come from the templates; a word in no template weighs as much as the rarest. A file
 without a licence notice takes the licence of the nearest directory at or above its own that holds a licence file.
 
 The templates are a short list, so their words and weights are broadcast. Only passages that have one of a
@@ -10,6 +11,7 @@ template's key words are compared: without any of those the cosine can't reach t
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Sequence
@@ -17,34 +19,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.llm import license_notices
 from ordersight.session import stored
 
-#: Notices by which files state a licence: SPDX identifier and text.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-)
+TEMPLATES = license_notices.all_notices()
 #: What is no part of a word: words are letters and digits, with single dots, pluses and hyphens between them. It stands for one
 #: character at a time, as Java's patterns run out of stack on long repeated groups.
 GAP = r"[^a-z0-9.+-]|(?<![a-z0-9])[.+-]|[.+-](?![a-z0-9])"
 #: Words that say nothing about a text; vectors leave them out.
 STOP_WORDS = tuple("a an and any are as at by for from in is it of on or that the this to under use with without".split())
+#: 2.0 is version 2.
+ZERO = r"(?<=[0-9])\.0(?!\.?[0-9])"
+#: A licence that is ruled out, up to the end of the clause.
+DENIED = r"(?i)\b(?:not|never|no longer)\s+(?:[a-z]+\s+)?(?:[a-z]+\s+)?(?:under|covered\s+by|subject\s+to)\b[^.;,]*"
+#: Between paragraphs lies a line with at most comment signs.
+BLANK = r"\R[\s#*/;%-]*\R"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 
 def template_weights(templates: Sequence[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[str, float]]:
     """The unit vector of each template and the inverse document frequency of each word."""
-    words = [[w for w in re.split(GAP, text.lower()) if w and w not in STOP_WORDS] for _, text in templates]
+    words = [[w for w in re.split(GAP, re.sub(ZERO, "", text.lower())) if w and w not in STOP_WORDS] for _, text in templates]
     frequency = {w: math.log((1 + len(words)) / (1 + sum(w in other for other in words))) + 1 for w in set(sum(words, []))}
     vectors = []
     for found in words:
@@ -70,28 +65,30 @@ def key_words(vectors: list[dict[str, float]], threshold: float) -> list[str]:
     return sorted(keys)
 
 
-def _rows(spark: SparkSession, rows: list[tuple], names: str) -> DataFrame:
-    """A small DataFrame of literal ``rows``."""
-    columns = names.split()
-    structs = [F.struct(*(F.lit(v).alias(n) for n, v in zip(columns, row))) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame of ``rows``, which travel in the plan."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
 
 
 def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     """``path``, ``license`` and ``likeness`` of the files whose text has a passage like a template."""
     spark = files.sparkSession
     vectors, frequency = template_weights(templates)
-    weights = _rows(spark, [(n, w, x) for n, v in enumerate(vectors) for w, x in v.items()], "template word weight")
-    names = _rows(spark, [(n, name) for n, (name, _) in enumerate(templates)], "template license")
-    known = _rows(spark, sorted(frequency.items()), "word frequency")
+    weights = _rows(spark, [(n, w, x, int(w[0].isdigit())) for n, v in enumerate(vectors) for w, x in v.items()], "template int, word string, weight double, number int")
+    names = _rows(spark, [(n, name, sum(w[0].isdigit() for w in vectors[n])) for n, (name, _) in enumerate(templates)], "template int, license string, numbers int")
+    known = _rows(spark, sorted(frequency.items()), "word string, frequency double")
     keys = r"(?i)\b(" + "|".join(map(re.escape, key_words(vectors, threshold))) + r")\b"
 
-    lines, paragraphs = F.split("text", r"\R"), F.split("text", r"\R\s*\R")
+    lines, paragraphs = F.split("text", r"\R"), F.split("text", BLANK)
+    # The whole comes first, so that it is known by its place.
+    whole = F.when(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE), F.col("text")).otherwise("")
     passages = (
         files.where(F.col("text").rlike(keys))
-        .select("path", F.posexplode(F.array_union(lines, paragraphs)).alias("at", "passage"))
+        .select("path", F.posexplode(F.array_union(F.array(whole), F.array_union(lines, paragraphs))).alias("at", "passage"))
         .where(F.col("passage").rlike(keys))
-        .select("path", "at", F.explode(F.split(F.lower("passage"), GAP)).alias("word"))
+        .select("path", "at", F.explode(F.split(F.regexp_replace(F.lower(F.regexp_replace("passage", DENIED, " ")), ZERO, ""), GAP)).alias("word"))
         .where(F.col("word") != "").where(~F.col("word").isin(*STOP_WORDS))
         .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("times"))
         .join(F.broadcast(known), "word", "left")
@@ -101,11 +98,11 @@ def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], thre
     norms = passages.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("size") * F.col("size"))).alias("norm"))
     return (
         passages.join(F.broadcast(weights), "word")
-        .groupBy("path", "at", "template").agg(F.sum(F.col("size") * F.col("weight")).alias("product"))
+        .groupBy("path", "at", "template").agg(F.sum(F.col("size") * F.col("weight")).alias("product"), F.sum("number").alias("found"))
         .join(norms, ["path", "at"]).withColumn("likeness", F.round(F.col("product") / F.col("norm"), 9))
         .where(F.col("likeness") >= threshold)
-        .join(F.broadcast(names), "template")
-        .groupBy("path").agg(F.max(F.struct("likeness", "license")).alias("best"))
+        .join(F.broadcast(names), "template").where("found = numbers")
+        .groupBy("path").agg(F.max(F.struct((F.col("at") == 0).alias("whole"), "likeness", "license")).alias("best"))
         .select("path", "best.license", "best.likeness")
     )
 
@@ -119,7 +116,7 @@ def find_licenses(
 ) -> DataFrame:
     """``path``, ``license``, ``likeness`` and ``inherited_from`` of every row of ``files`` (``path``, ``text``).
 
-    ``likeness`` is the cosine of the best passage; of equally good templates the last by name counts. A licence from the text wins over an inherited
+    ``likeness`` is the cosine of the best passage, or of the whole text of a licence file that is like a template; of equally good templates the last by name counts. A licence from the text wins over an inherited
     one. ``inherited_from`` is the directory whose licence file (LICENSE, COPYING or NOTICE with a notice in it) applies,
     empty for the root. All three are NULL if there is no licence. A NULL text has none; a NULL path inherits nothing
     and, as it names no file, states nothing. Rows repeated in path share what any of them states. An empty table gives no rows.
