@@ -6,7 +6,8 @@ the cosine of sparse TF-IDF vectors. A template that names a version only fits a
 without a licence notice takes the licence of the nearest directory at or above its own that holds a licence file.
 
 The templates are a short list, so their words and weights are broadcast. Only passages that have one of a
-template's key words are compared: without any of those the cosine can't reach the threshold.
+template's key words are compared: without any of those the cosine can't reach the threshold. They must also speak of a licence or
+a permission, as all notices do.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ ZERO = r"(?<=[0-9])\.0(?!\.?[0-9])"
 DENIED = r"(?i)\b(?:not|never|no longer)\s+(?:[a-z]+\s+)?(?:[a-z]+\s+)?(?:under|covered\s+by|subject\s+to)\b[^.;,]*"
 #: Between paragraphs lies a line with at most comment signs.
 BLANK = r"\R[\s#*/;%-]*\R"
+#: A notice names a licence, gives permission or gives up rights. Other passages are none, however alike their words.
+NOTICE = r"(?i)licen[sc]|redistribut|hereby|public domain|cc0"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 
@@ -72,7 +75,7 @@ def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
 
 
-def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], threshold: float, notice: str) -> DataFrame:
     """``path``, ``license`` and ``likeness`` of the files whose text has a passage like a template."""
     spark = files.sparkSession
     vectors, frequency = template_weights(templates)
@@ -85,9 +88,9 @@ def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], thre
     # The whole comes first, so that it is known by its place.
     whole = F.when(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE), F.col("text")).otherwise("")
     passages = (
-        files.where(F.col("text").rlike(keys))
+        files.where(F.col("text").rlike(notice)).where(F.col("text").rlike(keys))
         .select("path", F.posexplode(F.array_union(F.array(whole), F.array_union(lines, paragraphs))).alias("at", "passage"))
-        .where(F.col("passage").rlike(keys))
+        .where(F.col("passage").rlike(notice)).where(F.col("passage").rlike(keys))
         .select("path", "at", F.explode(F.split(F.regexp_replace(F.lower(F.regexp_replace("passage", DENIED, " ")), ZERO, ""), GAP)).alias("word"))
         .where(F.col("word") != "").where(~F.col("word").isin(*STOP_WORDS))
         .groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("times"))
@@ -112,16 +115,16 @@ def _directory(path: Column) -> Column:
 
 
 def find_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.7
+    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.7, notice: str = NOTICE
 ) -> DataFrame:
     """``path``, ``license``, ``likeness`` and ``inherited_from`` of every row of ``files`` (``path``, ``text``).
 
-    ``likeness`` is the cosine of the best passage, or of the whole text of a licence file that is like a template; of equally good templates the last by name counts. A licence from the text wins over an inherited
+    Only passages in which the pattern ``notice`` is found count. ``likeness`` is the cosine of the best passage, or of the whole text of a licence file that is like a template; of equally good templates the last by name counts. A licence from the text wins over an inherited
     one. ``inherited_from`` is the directory whose licence file (LICENSE, COPYING or NOTICE with a notice in it) applies,
     empty for the root. All three are NULL if there is no licence. A NULL text has none; a NULL path inherits nothing
     and, as it names no file, states nothing. Rows repeated in path share what any of them states. An empty table gives no rows.
     """
-    stated = stored(stated_licenses(files, templates, threshold), "license-stated")
+    stated = stored(stated_licenses(files, templates, threshold, notice), "license-stated")
     holders = (
         stated.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE))
         .groupBy(_directory(F.col("path")).alias("above"))

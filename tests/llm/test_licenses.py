@@ -54,5 +54,5 @@ def test_likeness_is_the_cosine(spark):
         return sum(x * b.get(w, 0) for w, x in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
 
     best = max((cosine(vector(text), vector(t)), name) for name, t in templates)
-    found = licenses.find_licenses(spark.createDataFrame([("x", text)], "path string, text string"), templates, 0.5).first()
+    found = licenses.find_licenses(spark.createDataFrame([("x", text)], "path string, text string"), templates, 0.5, notice="").first()
     assert found.license == best[1] and abs(found.likeness - best[0]) < 1e-6
