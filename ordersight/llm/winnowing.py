@@ -1,8 +1,9 @@
 """Document fingerprints by winnowing.
 
-Every gram of ``gram`` consecutive words is hashed. Of each ``window`` consecutive hashes the smallest is
+Every gram of ``gram`` consecutive characters is hashed. Of each ``window`` consecutive hashes the smallest is
 selected, of equal ones the rightmost, with its position. Two texts that share a passage of ``gram + window - 1``
-words or more are sure to share a selected hash; matches shorter than ``gram`` words are never reported.
+characters or more are sure to share a selected hash; matches shorter than ``gram`` characters are never reported.
+Characters serve texts of a few words and texts without spaces as well as long prose.
 
 All work is done by built-in column functions on one row at a time; nothing is shuffled.
 """
@@ -14,12 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.llm.common import SPACE
-
-#: A gram's key holds its hash in the upper 40 bits and below them its place from the right, so that the least key
-#: is the smallest hash and of equal ones the rightmost. Places repeat after 16 million words, far beyond any window.
-PLACE_BITS = 24
-PLACES = (1 << PLACE_BITS) - 1
+#: A gram's key holds 32 bits of its hash above its place counted down from here, so that the least key is the
+#: smallest hash and of equal ones the rightmost.
+LAST = (1 << 31) - 1
+#: Bytes of a character in UTF-32, where any character is found without reading those before it.
+WIDTH = 4
+#: Windows worked on at once, so that a very long text needs little memory beyond its own.
+BLOCK = 1 << 14
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,44 +29,56 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def winnow(text: Column, gram: int = 3, window: int = 8) -> Column:
-    """The selected hashes of ``text``: an array of structs ``hash`` and ``position`` (of the gram's first word).
+def window_minima(keys: Column, window: int) -> Column:
+    """The least of every ``window`` consecutive ``keys``; of all, if there are fewer."""
+    def fold(minima: Column, step: int) -> Column:
+        return let(minima, lambda m: F.zip_with(m, F.slice(m, F.lit(1 + step), F.size(m)), lambda a, b: F.least(a, b)))
 
-    A text shorter than ``gram`` words is one gram, one with fewer grams than ``window`` is one window. NULL counts
-    as empty; a text without words has no hashes.
-    """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{SPACE}]+"), F.lit(0))
+    def minima(keys: Column) -> Column:
+        found, span = keys, 1
+        while span < window:  # each pass nearly doubles the span that a minimum covers
+            step = min(span, window - span)
+            found, span = fold(found, step), span + step
+        return F.slice(found, F.lit(1), F.greatest(F.size(keys) - (window - 1), F.lit(1)))
+
+    return let(keys, minima)
 
-    def grams(words: Column) -> Column:
-        def key(i: Column) -> Column:
-            hashed = F.xxhash64(*(F.get(words, i + k) for k in range(gram)))
-            return hashed.bitwiseAND(F.lit(-1 - PLACES)).bitwiseOR(F.lit(PLACES) - i.bitwiseAND(F.lit(PLACES)))
 
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - gram, F.lit(0))), key)
+def winnow(text: Column, gram: int = 8, window: int = 16) -> Column:
+    """The selected hashes of ``text``: an array of structs ``hash`` and ``position`` (of the gram's first character).
+
+    A text shorter than ``gram`` characters is one gram, one with fewer grams than ``window`` is one window. NULL
+    counts as empty; an empty text has no hashes.
+    """
+    def key(data: Column, at: Column) -> Column:
+        hashed = F.xxhash64(F.substring(data, at, F.lit(WIDTH * gram)))
+        return F.shiftleft(hashed, 32).bitwiseOR(F.lit(LAST) - at)
 
-    def minima(grams: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(grams) - window + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.array_min(F.slice(grams, i, window)))
+    def select(data: Column) -> Column:
+        last_gram = F.greatest(F.length(data) - (WIDTH * gram - 1), F.lit(1))
+        last_window = F.greatest(last_gram - WIDTH * (window - 1), F.lit(1))
 
-    def select(minima: Column) -> Column:
-        """Neighbouring windows mostly select the same gram; the first of them reports it."""
-        def report(key: Column, i: Column) -> Column:
-            place = F.lit(PLACES) - key.bitwiseAND(F.lit(PLACES)).cast("int")
-            return F.when((i == 0) | (key != F.get(minima, i - 1)), F.struct(
-                F.shiftrightunsigned(key, PLACE_BITS).alias("hash"),
-                (i + (place - i).bitwiseAND(F.lit(PLACES))).alias("position"),
-            ))
+        def block(first: Column) -> Column:
+            end = F.least(first + WIDTH * (BLOCK + window - 2), last_gram)
+            keys = F.transform(F.sequence(first, end, F.lit(WIDTH)), lambda at: key(data, at))
+            return F.array_distinct(window_minima(keys, window))
 
-        return F.array_compact(F.transform(minima, report))
+        blocks = F.transform(F.sequence(F.lit(1), last_window, F.lit(WIDTH * BLOCK)), block)
+        return F.transform(F.array_distinct(F.flatten(blocks)), lambda k: F.struct(
+            F.shiftright(k, 32).cast("int").alias("hash"),
+            F.shiftright(F.lit(LAST - 1) - k.bitwiseAND(F.lit(LAST)), 2).cast("int").alias("position"),
+        ))
 
-    nothing = F.array().cast("array<struct<hash:bigint,position:int>>")
-    return let(words, lambda w: F.when(F.size(w) == 0, nothing).otherwise(let(let(grams(w), minima), select)))
+    nothing = F.array().cast("array<struct<hash:int,position:int>>")
+    data = F.encode(F.coalesce(text, F.lit("")), "UTF-32")
+    return let(data, lambda d: F.when(F.length(d) == 0, nothing).otherwise(select(d)))
 
 
 def as_text(selected: Column) -> Column:
     """``selected`` as text: hash (hex digits), colon and position of each, joined by commas."""
     def one(x: Column) -> Column:
-        return F.concat(F.lpad(F.lower(F.hex(x["hash"])), 10, "0"), F.lit(":"), x["position"].cast("string"))
+        digits = F.lower(F.hex(x["hash"].cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))
+        return F.concat(F.lpad(digits, 8, "0"), F.lit(":"), x["position"].cast("string"))
 
     return F.array_join(F.transform(selected, one), ",")
 
@@ -75,7 +89,7 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / either)
 
 
-def fingerprint_documents(docs: DataFrame, gram: int = 3, window: int = 8) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, gram: int = 8, window: int = 16) -> DataFrame:
     """``doc_id``, ``n_chars`` and ``selected`` (see ``winnow``) of every row of ``docs`` (``doc_id``, ``text``).
 
     Equal texts have equal fingerprints. Repeated rows give equal rows; an empty table gives none.

@@ -251,18 +251,12 @@ def test_quality_model_on_held_out_texts(spark, data_root, docs, nothing):
     assert quality.keep_good(docs, unrated, 2).count() == len(ROWS)
 
 
-def slow_winnow(text, gram=3, window=8):
-    def chained(words):
-        value = 42
-        for word in words:
-            value = xxhash.xxh64_intdigest(word, value)
-        return value >> 24
-
-    words = (text or "").encode().split()
-    grams = [chained(words[i : i + gram]) for i in range(max(1, len(words) - gram + 1))] if words else []
-    signed = [g - (1 << 40) if g >> 39 else g for g in grams]
-    places = {max(range(i, min(i + window, len(grams))), key=lambda k: (-signed[k], k)) for i in range(max(1, len(grams) - window + 1)) if grams}
-    return [(grams[p], p) for p in sorted(places)]
+def slow_winnow(text, gram=8, window=16):
+    text = text or ""
+    hashes = [xxhash.xxh64_intdigest(text[i : i + gram].encode("utf-32-be"), 42) for i in range(max(1, len(text) - gram + 1)) if text]
+    signed = [(h & 0xFFFFFFFF) - ((h & 0x80000000) << 1) for h in hashes]
+    windows = [range(i, min(i + window, len(signed))) for i in range(max(1, len(signed) - window + 1)) if signed]
+    return [(signed[p], p) for p in sorted({min(w, key=lambda k: (signed[k], -k)) for w in windows})]
 
 
 def test_winnowing(docs, nothing):
@@ -273,6 +267,17 @@ def test_winnowing(docs, nothing):
     assert winnowing.fingerprint_documents(nothing).count() == 0
 
 
+def test_winnowing_grades_texts_of_few_words_and_without_spaces(spark):
+    pairs = [
+        ("the quick brown fox jumps over lazy dogs", "the quick brown fox jumps over cats at noon"),
+        ("今天天气很好我们一起去公园散步然后回家吃饭看书睡觉明天再去爬山", "今天天气很好我们一起去公园散步然后回家吃饭看书睡觉因为外面下雨了"),
+        ("for(i=0;i<n;i++){total+=price[i]*count[i]}", "for(i=0;i<n;i++){total+=price[i];seen.add(i)}"),
+    ]
+    a, b = (winnowing.winnow(F.col(side))["hash"] for side in "ab")
+    found = spark.createDataFrame(pairs, "a string, b string").select(winnowing.likeness(a, b).alias("near")).collect()
+    assert all(0 < r.near < 1 for r in found)
+
+
 def test_page_text(spark):
     # Made-up pages of one site: the same unmarked box on each, and an article that quotes the same sentence.
     page = "<html><body><div><p>Shop now &amp; save</p></div><div id=b{n}><h2>Title {n}</h2><p>Own <b>t</b>ext {n}<br>more<p>last {n}</div>"
