@@ -118,7 +118,7 @@ def landing(chance: np.ndarray, size: np.ndarray, promised: float) -> np.ndarray
 
 
 def decide(chances: DataFrame, seed: int, block: int = BLOCK) -> DataFrame:
-    """``chances`` (``row``, ``source``, ``size``, ``chance`` and more) with every ``chance`` turned into 0 or 1.
+    """``chances`` (``row``, ``text_hash``, ``source``, ``size``, ``chance`` and more) with every ``chance`` turned into 0 or 1.
 
     Per source, the sum of the chances and their sum weighted by ``size`` stay as they are, but for the landing.
     """
@@ -129,7 +129,7 @@ def decide(chances: DataFrame, seed: int, block: int = BLOCK) -> DataFrame:
         last = (counts.agg(F.max("blocks")).first()[0] or 0) <= 1
 
         def decide_block(rows: pd.DataFrame, land: bool = last) -> pd.DataFrame:
-            rows = rows.sort_values(["size", "row"], ascending=False, kind="stable", ignore_index=True)
+            rows = rows.sort_values(["size", "row", "text_hash"], ascending=False, kind="stable", ignore_index=True)
             size, before = rows["size"].to_numpy(float), rows["chance"].to_numpy(float)
             # The draw depends on the block's documents and the seed alone, so reruns agree.
             names = "\n".join(rows["row"].fillna("")).encode()
@@ -139,7 +139,7 @@ def decide(chances: DataFrame, seed: int, block: int = BLOCK) -> DataFrame:
 
         done = stored(
             chances.join(counts, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("block", F.pmod(F.xxhash64("row", F.lit(seed)), "blocks"))
+            .withColumn("block", F.pmod(F.xxhash64("row", "text_hash", F.lit(seed)), "blocks"))
             .groupBy("source", "block").applyInPandas(
                 lambda rows: decide_block(rows.drop(columns=["of", "blocks", "block"])), chances.schema
             ),
@@ -186,4 +186,4 @@ def mix_sources(
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: left out, once or repeated; all columns kept."""
-    return take_rows(docs, mix_sources(docs))
+    return take_rows(docs, mix_sources(docs), "source")

@@ -3,26 +3,28 @@
 A document's fingerprint has 64 bits; a bit is 1 if it is set in more than half of the hashes of the
 document's word shingles. Two fingerprints that differ in few bits link their documents.
 
-Distinct fingerprints are gathered into tiles of equal population counts (ones in the upper and in
-the lower 32 bits). Fingerprints within ``radius`` bits of each other have counts that differ by no
+Distinct fingerprints are gathered into tiles of equal population counts (ones in each of two, four or
+eight equal sections). Fingerprints within ``radius`` bits of each other have counts that differ by no
 more than ``radius`` in total, so only such pairs of tiles are compared; within a pair numpy compares
 all with all by exclusive-or and bit count. No link is lost and no bucket is capped. Each pair of tiles returns
 a spanning forest of its links, not the links, so a large group of near copies stays small.
 
 The work grows with the square of the number of distinct fingerprints, divided by what the tile
-filter saves. Each pair of tiles is one row of work, spread over the cluster.
+filter saves: about 4 with two sections, 20 with four, 500 with eight. More sections mean more and smaller
+tiles, so larger tables get more of them. Each pair of tiles is one row of work, spread over the cluster.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm import common
@@ -37,6 +39,8 @@ cloudpickle.register_pickle_by_value(common)
 SEED = 42
 #: Fingerprints in a tile, about; 8 bytes each.
 TILE = 16_384
+#: Sections for tables of up to so many distinct fingerprints; eight beyond.
+SECTIONS = {1 << 18: 2, 1 << 24: 4}
 #: Comparisons done at once, small enough for a processor's cache.
 BLOCK = 1 << 17
 
@@ -63,36 +67,43 @@ def add_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("fingerprint"))
 
 
-def make_tiles(fingerprints: DataFrame) -> DataFrame:
-    """Tiles of the distinct ``fingerprints``: ``upper`` and ``lower`` (ones in each half), ``part``, ``members``."""
-    upper = F.bit_count(F.shiftrightunsigned("fingerprint", 32)).alias("upper")
-    lower = F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower")
-    distinct = fingerprints.select("fingerprint").distinct().select("fingerprint", upper, lower)
-    # At most 33 x 33 rows, whatever the size of the corpus.
-    sizes = distinct.groupBy("upper", "lower").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
+def make_tiles(fingerprints: DataFrame, sections: int) -> DataFrame:
+    """Tiles of the distinct ``fingerprints``: ``ones`` (of each section, in a byte each), ``part``, ``members``."""
+    width = 64 // sections
+
+    def count(section: int) -> Column:
+        bits = F.shiftrightunsigned("fingerprint", width * section).bitwiseAND(F.lit((1 << width) - 1))
+        return F.shiftleft(F.bit_count(bits).cast("long"), 8 * section)
+
+    counted = fingerprints.select("fingerprint", reduce(Column.__add__, map(count, range(sections))).alias("ones"))
+    sizes = counted.groupBy("ones").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
     return (
-        distinct.join(F.broadcast(sizes), ["upper", "lower"])
+        counted.join(sizes, "ones")
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
-        .groupBy("upper", "lower", "part").agg(F.collect_list("fingerprint").alias("members"))
-        .withColumn("tile", F.concat_ws("-", "upper", "lower", "part"))
+        .groupBy("ones", "part").agg(F.collect_list("fingerprint").alias("members"))
+        .withColumn("tile", F.concat_ws("-", "ones", "part"))
     )
 
 
-def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
+def count_steps(sections: int, radius: int) -> list[int]:
+    """What leads from one tile's ``ones`` to those that differ by ``radius`` in total at most, one of each two directions."""
+    steps = {0: 0}  # with the total difference that each stands for
+    for section in range(sections):
+        steps = {
+            step + (change << 8 * section): used + abs(change)
+            for step, used in steps.items() for change in range(used - radius, radius - used + 1)
+        }
+    return sorted(step for step in steps if step >= 0)
+
+
+def tile_pairs(tiles: DataFrame, sections: int, radius: int) -> DataFrame:
     """The pairs (``tile``, ``other``) whose population counts differ by ``radius`` at most, each once."""
-    steps = [
-        (u, v) for u in range(radius + 1) for v in range(-radius, radius + 1)
-        if u + abs(v) <= radius and (u, v) >= (0, 0)
-    ]
-    step = F.explode(F.array(*[F.struct(F.lit(u).alias("u"), F.lit(v).alias("v")) for u, v in steps]))
-    near = tiles.select("tile", "part", "upper", "lower", step.alias("step")).select(
-        "tile", "part", (F.col("upper") + F.col("step.u")).alias("upper"),
-        (F.col("lower") + F.col("step.v")).alias("lower"),
-        ((F.col("step.u") == 0) & (F.col("step.v") == 0)).alias("same"),
+    steps = F.lit(count_steps(sections, radius)).cast("array<long>")
+    near = tiles.select("tile", "part", "ones", F.explode(steps).alias("step")).select(
+        "tile", "part", (F.col("ones") + F.col("step")).alias("ones"), (F.col("step") == 0).alias("same")
     )
-    others = tiles.select("upper", "lower", F.col("tile").alias("other"), F.col("part").alias("other_part"))
-    pairs = near.join(others, ["upper", "lower"])
-    return pairs.where("not same or part <= other_part").select("tile", "other")
+    others = tiles.select("ones", F.col("tile").alias("other"), F.col("part").alias("other_part"))
+    return near.join(others, "ones").where("not same or part <= other_part").select("tile", "other")
 
 
 def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +137,18 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nd
     return spanning_forest(*map(np.concatenate, zip(*found))) if found else (left[:0], right[:0])
 
 
-def find_links(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all ``fingerprints`` linked within ``radius`` bits."""
-    tiles = stored(make_tiles(fingerprints), "simhash-tiles")
+def find_links(fingerprints: DataFrame, radius: int, sections: int | None = None) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all ``fingerprints`` linked within ``radius`` bits.
+
+    ``sections`` (2, 4 or 8; by default according to the number of fingerprints) changes the cost, never the links.
+    """
+    distinct = stored(fingerprints.select("fingerprint").distinct(), "simhash-distinct")
+    if sections is None:
+        number = distinct.count()
+        sections = next((few for most, few in SECTIONS.items() if number <= most), 8)
+    tiles = stored(make_tiles(distinct, sections), "simhash-tiles")
     work = (
-        tile_pairs(tiles, radius)
+        tile_pairs(tiles, sections, radius)
         .join(tiles.select("tile", "members"), "tile")
         .join(tiles.select(F.col("tile").alias("other"), F.col("members").alias("others")), "other")
         .select("members", "others")

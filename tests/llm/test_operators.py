@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ordersight.llm import (
-    exact_dedup, graph, jobs, licenses, mixing, packing, page_text, quality, secrets, simhash, substring_dedup, winnowing,
+    common, exact_dedup, graph, jobs, licenses, mixing, packing, page_text, quality, secrets, simhash, substring_dedup, winnowing,
 )
 
 SCHEMA = "doc_id long, text string, source string, _id string, kept int"
@@ -102,6 +102,38 @@ def test_simhash_near_duplicates(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("sections", [2, 4, 8])
+def test_links_for_any_number_of_sections(spark, sections, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 4)  # tiles of the same counts in several parts
+    draw = np.random.default_rng(8)
+    base = [int(x) for x in draw.integers(0, 1 << 63, 40)]
+    flips = [sum(1 << int(b) for b in draw.choice(64, n, replace=False)) for n in (1, 2, 3, 4, 5)]
+    prints = sorted({x ^ f for x in base for f in (0, *flips)} | {0, 1, 3, 7, 15, (1 << 64) - 1, (1 << 64) - 8} | {1 << b for b in range(60, 64)})
+    signed = [(x - (1 << 64) if x >> 63 else x,) for x in prints]
+    links = simhash.find_links(spark.createDataFrame(signed, "fingerprint long"), 3, sections)
+    found = graph.connected_components(links).toPandas().set_index("node")["root"].to_dict()
+    group = {x: x for x in prints}
+    for x in prints:
+        for y in prints:
+            if (x ^ y).bit_count() <= 3 and group[x] != group[y]:
+                old = group[y]
+                group = {z: group[x] if g == old else g for z, g in group.items()}
+    expected, seen = {}, {}
+    for x, (s,) in zip(prints, signed):
+        expected.setdefault(group[x], set()).add(s)
+        seen.setdefault(found.get(s, s), set()).add(s)
+    assert sorted(map(sorted, seen.values())) == sorted(map(sorted, expected.values())) and len(seen) < len(prints)
+
+
+def test_taken_rows_keep_their_own_columns(spark):
+    rows = [(1, "a b", "x", 1), (1, "a b", "y", 2), (None, "c", None, 3), (None, "c", None, 3), (2, None, "x", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies int")
+    decisions = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", F.expr("case source when 'x' then 2 when 'y' then 0 else 1 end").alias("copies"))
+    taken = common.take_rows(docs, decisions, "source")
+    assert taken.columns == docs.columns
+    assert sorted(map(str, map(tuple, taken.collect()))) == sorted(map(str, [rows[0]] * 2 + rows[2:4] + [rows[4]] * 2))
+
+
 def test_close_pairs_keeps_all_links():
     draw = np.random.default_rng(5)
     base = draw.integers(-(1 << 62), 1 << 62, 30)
