@@ -74,6 +74,22 @@ def winnow(text: Column, gram: int = 8, window: int = 16) -> Column:
     return let(data, lambda d: F.when(F.length(d) == 0, nothing).otherwise(select(d)))
 
 
+def winnow_edited(selected: Column, text: Column, same: Column, gram: int = 8, window: int = 16) -> Column:
+    """``winnow(text)`` for a ``text`` whose first ``same`` characters are those of one with the hashes ``selected``.
+
+    Only windows that reach the changed part are worked out, and the last one before it. What that one selects is also
+    where the old hashes end, as later windows never select earlier grams.
+    """
+    start = F.greatest(same - (gram + window - 1), F.lit(0))
+
+    def join(tail: Column) -> Column:
+        moved = F.transform(tail, lambda x: F.struct(x["hash"].alias("hash"), (x["position"] + start).cast("int").alias("position")))
+        return let(moved, lambda new: F.concat(
+            F.filter(selected, lambda x: (start > 0) & (x["position"] < F.get(new, F.lit(0))["position"])), new))
+
+    return let(winnow(F.substring(text, start + 1, F.length(text)), gram, window), join)
+
+
 def as_text(selected: Column) -> Column:
     """``selected`` as text: hash (hex digits), colon and position of each, joined by commas."""
     def one(x: Column) -> Column:

@@ -299,6 +299,14 @@ def test_winnowing(docs, nothing):
     assert winnowing.fingerprint_documents(nothing).count() == 0
 
 
+def test_edited_texts_are_winnowed_from_the_change_on(spark):
+    old = prose(11, 40)
+    rows = [(t, t[:n] + end, n) for t in (old, "so " * 30, "ab", "") for n in (0, 2, 22, 23, 24, 60, len(t)) if n <= len(t) for end in ("", "so so new " * 4)]
+    edited = winnowing.winnow_edited(winnowing.winnow(F.col("a")), F.col("b"), F.col("same"))
+    for row in spark.createDataFrame(rows, "a string, b string, same int").select("b", edited.alias("found")).collect():
+        assert [tuple(s) for s in row.found] == slow_winnow(row.b)
+
+
 def test_winnowing_grades_texts_of_few_words_and_without_spaces(spark):
     pairs = [
         ("the quick brown fox jumps over lazy dogs", "the quick brown fox jumps over cats at noon"),
