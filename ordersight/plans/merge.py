@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.operators.joins import only_keys_of
 from ordersight.plans import datasets
 from ordersight.sources.exports import STORED_ORDER
 from ordersight.streaming.changelog import ChangelogTable
@@ -27,6 +28,8 @@ KEYS = {
     "delivery_performance": ["region"],
 }
 COUNTS = ["total_orders", "delivered_count", "pending_count", "total_late", "days_sum", "days_count"]
+#: Kept with the counts for the next merge, but no part of the table.
+INNER = ["days_sum", "days_count"]
 BUCKET = "_bucket"
 
 
@@ -50,7 +53,7 @@ class OrderStore:
 
     def _save(self, df: DataFrame, key: str, path: str) -> None:
         """Writes ``df`` by bucket of ``key``; a bucket with very many rows gets several files."""
-        self._bucketed(df, key).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        self._bucketed(df, key).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path, compression="zstd")
 
     def touched(self, keys: DataFrame, key: str) -> list[int]:
         """The buckets of the ``key`` values in ``keys``: a list that is never longer than the number of buckets."""
@@ -81,11 +84,18 @@ class OrderStore:
         new = self.spark.read.parquet(f"{self.path}/orders/delivery={number}").drop(BUCKET)
 
         orders = self.touched(new, "order_id")
-        lines, payments = self.look_up("lines", orders), self.look_up("payments", orders)
+        lines, payments = [only_keys_of(self.look_up(name, orders), new, "order_id") for name in ("lines", "payments")]
         customers = self.look_up("customers", self.touched(new.where("customer_id is not null"), "customer_id"))
-        self._log("raw_orders").write(datasets.raw_orders(new.drop(STORED_ORDER), customers, lines, payments), number)
-        self._merge_persons(datasets.order_facts_exact(new, customers, payments), number)
-        self._merge_regions(new, customers, self.look_up("orders", orders, number), number)
+        earlier = self.look_up("orders", orders, number)
+        if earlier is not None:
+            earlier = only_keys_of(earlier, new, "order_id")
+        known = datasets.keep_by_order(datasets.with_customers(new, only_keys_of(customers, new, "customer_id")))
+        try:
+            self._log("raw_orders").write(datasets.raw_orders_of(known, lines, payments), number)
+            self._merge_persons(datasets.order_facts_of(known, payments), number)
+            self._merge_regions(known, earlier, number)
+        finally:
+            known.unpersist()
 
     def _merge_persons(self, facts: DataFrame, number: int) -> None:
         """What the delivery adds per person and order joins what was stored; the persons it concerns are summed up again."""
@@ -102,17 +112,16 @@ class OrderStore:
         )
         self._log("sales_summary").write(datasets.person_rollup(together).select(*datasets.SALES_SUMMARY_COLUMNS), number)
 
-    def _merge_regions(self, new: DataFrame, customers: DataFrame, earlier: DataFrame | None, number: int) -> None:
+    def _merge_regions(self, known: DataFrame, earlier: DataFrame | None, number: int) -> None:
         """Counts add up over deliveries, but an order that was delivered before is no further order."""
         def count(orders: DataFrame) -> DataFrame:
-            facts = datasets.delivery_facts(datasets.parse_order_times(orders), customers)
-            return datasets.delivery_counts(facts, ["region"]).select("region", *COUNTS)
+            return datasets.delivery_counts(datasets.delivery_flags(orders), ["region"]).select("region", *COUNTS)
 
         log = self._log("delivery_performance")
-        added = count(new)
+        added = count(known)
         parts = [added]
         if earlier is not None:
-            again = count(new.join(earlier, "order_id", "left_semi"))
+            again = count(known.join(earlier, "order_id", "left_semi"))
             parts.append(again.select("region", (-F.col("total_orders")).alias("total_orders"), *[F.lit(0).alias(c) for c in COUNTS[1:]]))
         before = log.current(self.spark, before=number)
         if before is not None:
@@ -123,16 +132,12 @@ class OrderStore:
 
     def read(self, name: str, before: int | None = None) -> DataFrame:
         """The stored table ``name`` as of now, or as it was before delivery ``before``."""
-        return self._log(name).current(self.spark, before).drop("days_sum", "days_count")
+        return self._log(name).current(self.spark, before).drop(*INNER)
 
     def report(self, number: int) -> DataFrame:
         """Per table: rows that delivery ``number`` inserted, updated and left as they were, and all rows after it."""
         def compare(name: str) -> DataFrame:
-            row = F.struct("*")
-            old = self.read(name, number).select(*KEYS[name], row.alias("old"))
-            new = self.read(name, number + 1).select(*KEYS[name], row.alias("new"))
-            both = old.unionByName(new, allowMissingColumns=True).groupBy(*KEYS[name]).agg(
-                F.max("old").alias("old"), F.max("new").alias("new"))
+            both = self._log(name).changes(self.spark, number, without=INNER)
             return both.select(
                 F.lit(name).alias("table_name"),
                 F.count_if(F.col("old").isNull()).alias("inserted"),

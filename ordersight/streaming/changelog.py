@@ -45,7 +45,7 @@ class ChangelogTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows; a replay of the same batch id replaces them. Every
         ``compact_every`` batches the table is also compacted."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}", compression="zstd")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(df.sparkSession, batch_id)
 
@@ -101,6 +101,22 @@ class ChangelogTable:
         rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.col(BATCH).desc()))
         return log.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", BATCH)
 
+    def changes(self, spark: SparkSession, batch_id: int, without: Sequence[str] = ()) -> DataFrame:
+        """Per key ``old`` and ``new``: checksums of its row before and after batch ``batch_id``, NULL if it had none.
+
+        Columns named in ``without`` don't count. Only keys and checksums are shuffled, not the rows.
+        """
+        after = spark.read.parquet(f"{self.path}/{BATCH}={batch_id}").withColumn(BATCH, F.lit(batch_id))
+        before = self.log(spark, batch_id)
+        columns = [c for c in after.columns if c not in (BATCH, *without)]
+        # A checksum skips NULLs, so it also gets which columns are NULL.
+        checksum = F.xxhash64(F.array(*[F.col(c).isNull() for c in columns]), *columns)
+        rows = before.select(*columns, BATCH).unionByName(after.select(*columns, BATCH)).select(
+            *self.key, F.struct(F.col(BATCH), checksum.alias("checksum")).alias("version"))
+        last = rows.groupBy(*self.key).agg(
+            F.max(F.when(F.col(f"version.{BATCH}") < batch_id, F.col("version"))).alias("old"), F.max("version").alias("new"))
+        return last.select(*self.key, F.col("old.checksum").alias("old"), F.col("new.checksum").alias("new"))
+
     def latest_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """All rows of the newest batch (for tables rewritten whole each batch). Only its folder is opened."""
         if not _exists(spark, self.path):
