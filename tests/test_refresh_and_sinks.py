@@ -256,3 +256,18 @@ def test_dashboard_from_a_database(spark, data_root):
     refresh.warehouse_jdbc_load(spark, folder, url)
     refresh.full_refresh(spark, folder, out)
     assert _rows(refresh.database_dashboard(spark, url, push_down_predicate=False)) == _rows(refresh.stored_dashboard(spark, out))
+
+
+def test_a_refresh_joins_the_customers_once(spark, data_root):
+    """Every table is built from the same joined rows; only lines and payments are read beside them."""
+    leaves = {}
+
+    def look(df, name):
+        found = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves[name] = sorted(found.apply(i).nodeName().split()[0] for i in range(found.size()))
+        return 0
+
+    refresh.refresh(spark, f"{data_root}/sf0.001", look)
+    assert leaves["delivery_performance"] == ["InMemoryRelation"]
+    assert leaves["sales_summary"].count("InMemoryRelation") == 1 and len(leaves["sales_summary"]) == 2
+    assert leaves["raw_orders"].count("InMemoryRelation") == 1 and len(leaves["raw_orders"]) == 3
