@@ -72,11 +72,12 @@ class RunStore:
         seen = Observation()
         observed = df.observe(seen, *content_measures(df))
         target = f"{self.path}/run={run}/{name}"
+        # Ids hardly shrink without entropy coding, which Zstandard adds.
         if by:
             # Rebalancing gathers a value's rows in few files and splits those of a very common one.
-            observed.withColumn(PART, part_name(F.col(by))).hint("rebalance", PART).write.partitionBy(PART).parquet(target)
+            observed.withColumn(PART, part_name(F.col(by))).hint("rebalance", PART).write.partitionBy(PART).parquet(target, compression="zstd")
         else:
-            observed.write.parquet(target)
+            observed.write.parquet(target, compression="zstd")
         return seen.get
 
     def publish(self, run: int, written: dict[str, dict]) -> None:

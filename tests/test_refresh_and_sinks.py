@@ -271,3 +271,10 @@ def test_a_refresh_joins_the_customers_once(spark, data_root):
     assert leaves["delivery_performance"] == ["InMemoryRelation"]
     assert leaves["sales_summary"].count("InMemoryRelation") == 1 and len(leaves["sales_summary"]) == 2
     assert leaves["raw_orders"].count("InMemoryRelation") == 1 and len(leaves["raw_orders"]) == 3
+
+
+def test_stored_tables_are_compressed_well(spark, data_root):
+    out = tempfile.mkdtemp(prefix="zstd-")
+    refresh.full_refresh(spark, f"{data_root}/sf0.001", out)
+    files = [f for _, _, names in os.walk(f"{out}/run=1") for f in names if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
