@@ -25,21 +25,26 @@ TIMES = {"orders": ORDER_TIME_COLUMNS, "lines": LINE_TIME_COLUMNS}
 REASONS = "_reasons"
 
 
-def mark_bad_rows(rows: DataFrame, keys: list[str], times: list[str], orders: DataFrame | None = None) -> DataFrame:
-    """``rows`` (with ``_stored_order``) and the ``_reasons`` why each is bad, an empty array for good rows.
+#: Marks that are sent to every task, some 100 MB; if there are more, the rows are shuffled to meet them.
+FEW_MARKS = 500_000
 
-    ``orders`` has the ids of known orders; without it every order is known.
+
+def find_bad_rows(rows: DataFrame, keys: list[str], times: list[str], orders: DataFrame | None = None) -> DataFrame:
+    """``_stored_order`` of every bad row of ``rows`` and the ``_reasons`` why it is bad.
+
+    ``orders`` has the ids of known orders; without it every order is known. Only keys and places are shuffled.
     """
+    bad_time = reduce(lambda a, b: a | b, [TM.is_unparsable_time(c) for c in times], F.lit(False))
     # Rows are dealt out by the first key column, which serves the look-up of orders too.
     earlier = F.row_number().over(Window.partitionBy(*keys).orderBy(STORED_ORDER)) > 1
-    marked = rows.repartition(keys[0]).withColumn("_repeated", earlier)
+    marked = rows.select(*keys, STORED_ORDER, bad_time.alias("_bad_time")).repartition(keys[0]).withColumn("_repeated", earlier)
     unknown = F.lit(False)
     if orders is not None:
         known = orders.select("order_id").distinct().withColumn("_known", F.lit(True))
         marked, unknown = left_join_nonnull(marked, known, "order_id"), F.col("_known").isNull()
-    bad_time = reduce(lambda a, b: a | b, [TM.is_unparsable_time(c) for c in times], F.lit(False))
-    reasons = [("repeated_key", F.col("_repeated")), ("unknown_order", unknown), ("bad_time", bad_time)]
-    return marked.withColumn(REASONS, F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in reasons]))).drop("_repeated", "_known")
+    reasons = [("repeated_key", F.col("_repeated")), ("unknown_order", unknown), ("bad_time", F.col("_bad_time"))]
+    found = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in reasons]))
+    return marked.select(STORED_ORDER, found.alias(REASONS)).where(F.size(REASONS) > 0)
 
 
 def clean_exports(spark: SparkSession, source_dir: str, clean_dir: str, quarantine_dir: str) -> DataFrame:
@@ -52,16 +57,20 @@ def clean_exports(spark: SparkSession, source_dir: str, clean_dir: str, quaranti
     for export, keys in KEYS.items():
         times = TIMES.get(export, [])
         orders = source.orders() if export in ("lines", "payments") else None
-        marked = mark_bad_rows(source.read(export, stored_order=True), keys, times, orders)
-        # Every row is written once, the marks with it; both tables are then cut from what is stored.
+        rows = source.read(export, stored_order=True)
+        # The marks are found once; both tables are then cut from the export as it is read.
         work = f"{quarantine.path(export)}.marked"
-        marked.write.parquet(work)
-        marked = spark.read.parquet(work)
-        marked.where(F.size(REASONS) > 0).drop(STORED_ORDER).withColumnRenamed(REASONS, "reasons").write.parquet(quarantine.path(export))
-        stays = marked.where(~F.arrays_overlap(REASONS, F.array(F.lit("repeated_key"), F.lit("unknown_order"))))
+        find_bad_rows(rows, keys, times, orders).write.parquet(work)
+        marks = spark.read.parquet(work)
+        if marks.count() <= FEW_MARKS:
+            marks = F.broadcast(marks)
+        bad = rows.join(marks, STORED_ORDER).drop(STORED_ORDER).withColumnRenamed(REASONS, "reasons")
+        bad.write.parquet(quarantine.path(export), compression="zstd")
+        leaves = F.arrays_overlap(REASONS, F.array(F.lit("repeated_key"), F.lit("unknown_order")))
+        stays = rows.join(marks, STORED_ORDER, "left").where(~F.coalesce(leaves, F.lit(False))).drop(REASONS)
         readable = {c: F.when(~TM.is_unparsable_time(c), F.col(c)) for c in times}
         ordered = stays.withColumns(readable).repartitionByRange(STORED_ORDER).sortWithinPartitions(STORED_ORDER)
-        ordered.drop(STORED_ORDER, REASONS).write.parquet(clean.path(export))
+        ordered.drop(STORED_ORDER).write.parquet(clean.path(export), compression="zstd")
     return quarantine_report(spark, quarantine_dir)
 
 
